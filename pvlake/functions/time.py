@@ -97,7 +97,7 @@ def label_to_date(granularity, label) -> Column:
     for level in (1, 2, 3, 4):
         parsed = F.when(
             lab.rlike(LABEL_PATTERNS[level]),
-            F.try_to_date(lab, F.lit(LABEL_PARSE_FORMATS[level])),
+            F.try_to_date(lab, LABEL_PARSE_FORMATS[level]),
         )
         expr = (F.when(g == level, parsed)) if expr is None else expr.when(g == level, parsed)
     return expr

@@ -55,7 +55,7 @@ def keyed(df: DataFrame, key: list[str]) -> DataFrame:
     return df.filter(_key_not_null(key))
 
 
-def high_water_mark(serving: DataFrame, col: str = "collection_time") -> Column:
+def high_water_mark(col: str = "collection_time") -> Column:
     """``coalesce(max(col), 0)`` as an aggregate expression."""
     return F.coalesce(F.max(col), F.lit(0)).cast("long")
 
@@ -65,7 +65,7 @@ def mark_value(serving: DataFrame, col: str = "collection_time") -> int:
 
     One scalar aggregate: each task reduces its part, the driver receives one row.
     """
-    return int(serving.agg(high_water_mark(serving, col).alias("m")).first()["m"])
+    return int(serving.agg(high_water_mark(col).alias("m")).first()["m"])
 
 
 def with_time(df: DataFrame) -> DataFrame:

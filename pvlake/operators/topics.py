@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import BASE_COLUMNS, DEFAULT_CATALOG, MetricCatalog
 from pvlake.functions import contracts as C
+from pvlake.functions.columns import evaluate_once
 from pvlake.functions.time import period_to_epoch
 
 REALTIME, BACKFILL = "realtime", "backfill"
@@ -29,38 +30,28 @@ EPOCH_TEXT = r"^[0-9]+$"
 NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def _field(m: Column, name: str) -> Column:
-    return F.try_element_at(m, F.lit(name))
-
-
-def _string(f: Column) -> Column:
+def _text(f: Column) -> Column:
+    """A variant field as text when it is a JSON string, else null."""
     return F.when(F.schema_of_variant(f) == "STRING", F.try_variant_get(f, "$", "string"))
 
 
-def _integer(f: Column, t: str) -> Column:
-    return F.when(F.schema_of_variant(f).isin(*C.INTEGER_TYPES), F.try_variant_get(f, "$", t))
-
+def _whole(f: Column) -> Column:
+    """A variant field as a long when it is a JSON integer, else null."""
+    return F.when(F.schema_of_variant(f).isin(*C.INTEGER_TYPES), F.try_variant_get(f, "$", "long"))
 
-def _double(f: Column) -> Column:
-    t = F.schema_of_variant(f)
-    return F.when(t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL"), F.try_variant_get(f, "$", "double"))
 
+def message_schema(metrics: list[str]) -> str:
+    """Read schema of a flat message.
 
-def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Parse each message once; ``_m`` is its object as a map, null if not an object."""
-    return records.withColumn("_m", C.as_object(C.parse(value_col)))
-
-
-def _decoded_columns(m: Column, catalog: MetricCatalog, metrics: list[str]) -> dict[str, Column]:
-    cols = {
-        "device_sn": _string(_field(m, "device_sn")),
-        "device_type": _string(_field(m, "device_type")),
-        "device_state": _integer(_field(m, "device_state"), "int"),
-        "granularity": _integer(_field(m, "granularity"), "int"),
-    }
-    for c in metrics:
-        cols[c] = _double(_field(m, c))
-    return cols
+    Numbers are read typed: Spark's JSON reader leaves a numeric field null when
+    the message carries text or a fraction for it.  Text fields and the time are
+    read as variants so that their JSON type can be checked (the reader would turn
+    a number into text).  ``_corrupt`` flags messages the reader could not map.
+    """
+    fields = ["device_sn variant", "device_type variant", "device_state int",
+              "collection_time variant", "granularity int"]
+    fields += [f"`{c}` double" for c in metrics]
+    return ", ".join(fields + ["_corrupt string"])
 
 
 def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG,
@@ -69,49 +60,51 @@ def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG
 
     ``kind`` is ``readings`` (raw_data and h1_data: 45 metrics) or ``totals``
     (h2_data to h4_data: the 4 energy columns).  Rows keep ``seq``, ``topic`` and
-    ``published_at``; ``reason`` is null for rows that load.
+    ``published_at``; ``reason`` is null for rows that load.  Each message is
+    parsed once, in one pass of the JSON reader.
     """
     metrics = catalog.columns if kind == "readings" else catalog.period_columns
-    parsed = parse_messages(records)
-    m = F.col("_m")
-    cols = _decoded_columns(m, catalog, metrics)
-    ct = _field(m, "collection_time")
+    keep = [c for c in records.columns if c in ("seq", "topic", "published_at", "msg_partition", "msg_offset")]
+    parsed = evaluate_once(
+        records.select(*keep, "value"),
+        _r=F.from_json("value", message_schema(metrics), {"columnNameOfCorruptRecord": "_corrupt"}),
+    )
+    r = F.col("_r")
+    # A flagged message is still an object when only a field's type was off.
+    is_object = F.when(r["_corrupt"].isNull(), F.lit(True)).otherwise(
+        F.json_object_keys("value").isNotNull()
+    )
     topic = F.col("topic")
-    ct_text = _string(ct)
     period_g = _topic_granularity(topic)
-    label_epoch = period_to_epoch(cols["granularity"], ct_text)
+    ct_text = _text(r["collection_time"])
+    granularity = r["granularity"]
     collection_time = (
-        F.when(topic == "raw_data", _integer(ct, "long"))
+        F.when(topic == "raw_data", _whole(r["collection_time"]))
         .when(topic == "h1_data", F.when(ct_text.rlike(EPOCH_TEXT), ct_text.try_cast("long")))
-        .when(period_g.isNotNull(), label_epoch)
+        .when(period_g.isNotNull() & granularity.isin(*PERIOD_TOPICS.values()),
+              period_to_epoch(granularity, ct_text))
     )
-    device_state = F.when(topic == "raw_data", cols["device_state"])
-    granularity = F.when(topic == "raw_data", F.lit(None).cast("int")).otherwise(cols["granularity"])
-    source = (
-        F.when(topic == "raw_data", F.lit(REALTIME))
-        .when(topic == "h1_data", F.lit(BACKFILL))
-        .otherwise(F.lit(None).cast("string"))
-    )
-    keep = [c for c in records.columns if c in ("seq", "topic", "published_at", "msg_partition", "msg_offset")]
-    out = parsed.select(
+    decoded = parsed.select(
         *keep,
-        cols["device_sn"].alias("device_sn"),
-        cols["device_type"].alias("device_type"),
-        device_state.cast("int").alias("device_state"),
+        _text(r["device_sn"]).alias("device_sn"),
+        _text(r["device_type"]).alias("device_type"),
+        F.when(topic == "raw_data", r["device_state"]).cast("int").alias("device_state"),
         collection_time.cast("long").alias("collection_time"),
-        granularity.cast("int").alias("granularity"),
-        source.alias("source"),
+        F.when(topic != "raw_data", granularity).cast("int").alias("granularity"),
+        (F.when(topic == "raw_data", F.lit(REALTIME))
+         .when(topic == "h1_data", F.lit(BACKFILL))
+         .otherwise(F.lit(None).cast("string"))).alias("source"),
         F.when(period_g.isNotNull(), ct_text).alias("label"),
-        m.isNull().alias("_malformed"),
-        *[cols[c].alias(c) for c in metrics],
+        is_object.alias("_object"),
+        *[r[c].alias(c) for c in metrics],
     )
-    out = out.withColumn("reason", F.when(F.col("_malformed"), F.lit("malformed_json")).otherwise(
-        F.when(F.col("device_sn").isNull(), F.lit("null_key"))
-        .when(F.col("topic").isin(*PERIOD_TOPICS) &
-              ~F.equal_null(F.col("granularity"), _topic_granularity(F.col("topic"))), F.lit("bad_granularity"))
+    reason = (
+        F.when(~F.col("_object"), F.lit("malformed_json"))
+        .when(F.col("device_sn").isNull(), F.lit("null_key"))
+        .when(period_g.isNotNull() & ~F.equal_null(F.col("granularity"), period_g), F.lit("bad_granularity"))
         .when(F.col("collection_time").isNull(), F.lit("bad_time"))
-    )).drop("_malformed")
-    return out
+    )
+    return evaluate_once(decoded, reason=reason).drop("_object")
 
 
 def _topic_granularity(topic: Column) -> Column:

@@ -80,9 +80,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, parts: dict
     return df if keep_parts else df.select(*schema.names)
 
 
+def _rebalanced(df: DataFrame, parts: dict) -> DataFrame:
+    """Group rows by partition value before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution size the write tasks: small
+    partition values share a task and yield one file each, a huge one (a busy
+    day at full scale) is split over several tasks instead of one.
+    """
+    return df.hint("rebalance", *parts)
+
+
 def write_table(df: DataFrame, path: str, schema: T.StructType, parts: dict, mode: str = "overwrite") -> None:
     """Write rows (in ``schema`` order) as a partitioned table."""
-    out = _with_parts(df.select(*schema.names), parts)
+    out = _rebalanced(_with_parts(df.select(*schema.names), parts), parts)
     out.write.mode(mode).partitionBy(*parts).parquet(path)
 
 
@@ -96,7 +106,7 @@ def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.St
     in_touched = target.join(touched, on=part_names, how="left_semi")
     merged = upsert(in_touched, src, key)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(*part_names).parquet(staging)
+    _rebalanced(merged, parts).write.mode("overwrite").partitionBy(*part_names).parquet(staging)
     staged = spark.read.schema(_part_schema(schema, parts)).parquet(staging)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*part_names).parquet(path))
@@ -112,3 +122,11 @@ def _remove(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def remove_partition(spark: SparkSession, table_path: str, partition: str) -> None:
+    """Drop one partition folder (``name=value[/name=value]``) of a table.
+
+    Jobs call it only on tables they created in the same run.
+    """
+    _remove(spark, f"{table_path}/{partition}")
