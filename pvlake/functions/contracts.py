@@ -48,6 +48,8 @@ def text_of(v: Column) -> Column:
 
 
 def type_ok(v: Column, kind: str) -> Column:
+    if kind == "any":
+        return F.lit(True)
     t = json_type(v)
     if kind == "string":
         return t == "STRING"
@@ -69,22 +71,29 @@ def type_ok(v: Column, kind: str) -> Column:
     raise ValueError(kind)
 
 
+def object_keys(v: Column) -> Column:
+    """Field names of a variant object; null when it is not an object."""
+    return F.map_keys(as_object(v))
+
+
 def object_fault(
     v: Column,
     required: dict[str, str],
     optional: dict[str, str] | None = None,
     extras_allowed: bool = False,
+    keys: Column | None = None,
 ) -> Column:
     """The first structural fault of a JSON object, or null when it conforms.
 
     ``required`` and ``optional`` map field names to kinds (see ``type_ok``).  A
-    field that is present must not be JSON null and must have its kind.
+    field that is present must not be JSON null and must have its kind.  Fields
+    are read by path; pass ``keys`` (``object_keys(v)``, evaluated once) to avoid
+    listing the object's fields for each check.
     """
     optional = optional or {}
-    m = as_object(v)
-    keys = F.map_keys(m)
+    keys = object_keys(v) if keys is None else keys
     known = {**required, **optional}
-    checks: list[tuple[Column, str]] = [(m.isNull(), NOT_OBJECT)]
+    checks: list[tuple[Column, str]] = [(keys.isNull(), NOT_OBJECT)]
     if not extras_allowed:
         allowed = F.array(*[F.lit(k) for k in known])
         checks.append((F.size(F.array_except(keys, allowed)) > 0, UNEXPECTED_FIELD))
@@ -93,13 +102,15 @@ def object_fault(
     null_any = None
     type_bad = None
     for name, kind in known.items():
-        fv = F.try_element_at(m, F.lit(name))
+        fv = F.try_variant_get(v, f"$.{name}", "variant")
         is_null = fv.isNotNull() & F.is_variant_null(fv)
-        bad = fv.isNotNull() & ~F.is_variant_null(fv) & ~type_ok(fv, kind)
         null_any = is_null if null_any is None else (null_any | is_null)
-        type_bad = bad if type_bad is None else (type_bad | bad)
+        if kind != "any":
+            bad = fv.isNotNull() & ~F.is_variant_null(fv) & ~type_ok(fv, kind)
+            type_bad = bad if type_bad is None else (type_bad | bad)
     checks.append((null_any, NULL_FIELD))
-    checks.append((type_bad, WRONG_TYPE))
+    if type_bad is not None:
+        checks.append((type_bad, WRONG_TYPE))
     out = None
     for cond, code in checks:
         out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
