@@ -82,19 +82,25 @@ def dead_letter_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.dead_letter_summary(classified)
 
 
-def load_readings_lake(spark: SparkSession, readings: DataFrame, lake_path: str) -> DataFrame:
-    """Load accepted readings into an empty lake, latest ``seq`` per key winning.
+def realtime_lake_rows(readings: DataFrame) -> DataFrame:
+    """Accepted readings as realtime lake rows, one per key: the latest ``seq`` wins.
 
     Ties in ``seq`` (devices of one body) go to the lowest ``device_pos``.
     """
     latest = latest_per_key(readings, READING_KEY, [F.col("seq").desc(), F.col("device_pos").asc()])
-    rows = latest.select(
-        *[c for c in ("device_sn", "device_type", "device_state", "collection_time")],
+    metrics = [c for c in readings.columns if c not in ("seq", "device_pos", "device_sn", "device_type",
+                                                        "device_state", "collection_time")]
+    return latest.select(
+        "device_sn", "device_type", "device_state", "collection_time",
         F.lit(None).cast("int").alias("granularity"),
         F.lit("realtime").alias("source"),
-        *[c for c in readings.columns if c not in ("seq", "device_pos", "device_sn", "device_type",
-                                                    "device_state", "collection_time")],
+        *metrics,
     )
+
+
+def load_readings_lake(spark: SparkSession, readings: DataFrame, lake_path: str) -> DataFrame:
+    """Load accepted readings into an empty lake, latest ``seq`` per key winning."""
+    rows = realtime_lake_rows(readings)
     schema = readings_schema()
     TB.ensure_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
     TB.upsert_table(spark, lake_path, rows, schema, TB.READINGS_PARTITIONS, READING_KEY)
