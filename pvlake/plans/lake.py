@@ -15,14 +15,13 @@ from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_sch
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
 from pvlake.operators.keyed import insert_if_absent, latest_per_key, mark_value, rows_to_sync, with_time
-from pvlake.operators.lifecycle import serving_chunk_start
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
 
 READING_TOPICS = ("raw_data", "h1_data")
 TOTALS_TOPICS = tuple(TP.PERIOD_TOPICS)
-SERVING_READINGS_PARTS = {"chunk_start": lambda: serving_chunk_start(None)}
-SERVING_TOTALS_PARTS = {"granularity": None, "chunk_start": lambda: serving_chunk_start(F.col("granularity"))}
+SERVING_READINGS_PARTS = TB.SERVING_READINGS_PARTITIONS
+SERVING_TOTALS_PARTS = TB.SERVING_TOTALS_PARTITIONS
 
 
 def decoded_topics(spark: SparkSession, tables_dir: str, topics: tuple[str, ...], kind: str) -> DataFrame:

@@ -34,8 +34,15 @@ def lake_year(ct: str = "collection_time") -> Column:
     return F.year(utc_date(ct))
 
 
+def _serving_chunk(totals: bool) -> Column:
+    from pvlake.operators.lifecycle import serving_chunk_start
+    return serving_chunk_start(F.col("granularity") if totals else None)
+
+
 READINGS_PARTITIONS = {"lake_day": lake_day}
 TOTALS_PARTITIONS = {"granularity": None, "lake_year": lake_year}
+SERVING_READINGS_PARTITIONS = {"chunk_start": lambda: _serving_chunk(False)}
+SERVING_TOTALS_PARTITIONS = {"granularity": None, "chunk_start": lambda: _serving_chunk(True)}
 
 
 def _with_parts(df: DataFrame, parts: dict) -> DataFrame:
