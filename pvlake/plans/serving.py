@@ -47,7 +47,7 @@ def totals_marks(served: DataFrame) -> dict[int, int]:
     return {g: int(row[f"g{g}"]) for g in (2, 3, 4)}
 
 
-def _above_marks(marks: dict[int, int]):
+def above_marks(marks: dict[int, int]):
     cond = None
     for g, m in marks.items():
         c = (F.col("granularity") == g) & (F.col("collection_time") > F.lit(m))
@@ -60,7 +60,7 @@ def sync_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "sync_totals")
     lake = table(spark, tables_dir, "lake_totals")
     served = table(spark, tables_dir, "served_totals")
-    above = _above_marks(totals_marks(served))
+    above = above_marks(totals_marks(served))
     rows = keyed(lake, TOTALS_KEY).filter(above).dropDuplicates(TOTALS_KEY)
     fresh = with_time(insert_if_absent(rows, served.select(*TOTALS_KEY).filter(above), TOTALS_KEY))
     return _appended(spark, fresh, f"{out}/served_totals", totals_schema(), SERVING_TOTALS_PARTS)

@@ -76,7 +76,10 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, parts: di
     if path_exists(spark, path):
         return False
     empty = spark.createDataFrame([], _part_schema(schema, parts))
-    empty.write.mode("ignore").partitionBy(*parts).parquet(path)
+    writer = empty.write.mode("ignore")
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(path)
     return True
 
 
@@ -100,7 +103,10 @@ def _rebalanced(df: DataFrame, parts: dict) -> DataFrame:
 def write_table(df: DataFrame, path: str, schema: T.StructType, parts: dict, mode: str = "overwrite") -> None:
     """Write rows (in ``schema`` order) as a partitioned table."""
     out = _rebalanced(_with_parts(df.select(*schema.names), parts), parts)
-    out.write.mode(mode).partitionBy(*parts).parquet(path)
+    writer = out.write.mode(mode)
+    if parts:
+        writer = writer.partitionBy(*parts)
+    writer.parquet(path)
 
 
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.StructType,
