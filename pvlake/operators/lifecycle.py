@@ -120,6 +120,11 @@ def _cutoff(granularity: Column, ages: dict, as_of: datetime) -> Column:
     return out
 
 
+def expired(granularity: Column, chunk_end_epoch: Column, as_of: datetime = DEFAULT_AS_OF) -> Column:
+    """Whether a chunk (by its end) is past its table's keep-for age at ``as_of``."""
+    return F.coalesce(chunk_end_epoch <= _cutoff(granularity, KEEP_FOR, as_of), F.lit(False))
+
+
 def retention_actions(chunks: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Mark each chunk ``drop`` when its end is at or before ``as_of`` minus its keep-for age."""
     end = F.unix_seconds("chunk_end")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import BASE_COLUMNS, DEFAULT_CATALOG, MetricCatalog
 from pvlake.functions import contracts as C
-from pvlake.functions.columns import evaluate_once
+from pvlake.functions.columns import evaluate_once, spread
 from pvlake.functions.time import period_to_epoch
 
 REALTIME, BACKFILL = "realtime", "backfill"
@@ -66,7 +66,7 @@ def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG
     metrics = catalog.columns if kind == "readings" else catalog.period_columns
     keep = [c for c in records.columns if c in ("seq", "topic", "published_at", "msg_partition", "msg_offset")]
     parsed = evaluate_once(
-        records.select(*keep, "value"),
+        spread(records.select(*keep, "value")),
         _r=F.from_json("value", message_schema(metrics), {"columnNameOfCorruptRecord": "_corrupt"}),
     )
     r = F.col("_r")

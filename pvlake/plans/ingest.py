@@ -99,11 +99,9 @@ def realtime_lake_rows(readings: DataFrame) -> DataFrame:
 
 
 def load_readings_lake(spark: SparkSession, readings: DataFrame, lake_path: str) -> DataFrame:
-    """Load accepted readings into an empty lake, latest ``seq`` per key winning."""
-    rows = realtime_lake_rows(readings)
+    """Load accepted readings into a new, empty lake, latest ``seq`` per key winning."""
     schema = readings_schema()
-    TB.ensure_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
-    TB.upsert_table(spark, lake_path, rows, schema, TB.READINGS_PARTITIONS, READING_KEY)
+    TB.write_table(realtime_lake_rows(readings), lake_path, schema, TB.READINGS_PARTITIONS)
     return TB.read_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
-from pvlake.operators.keyed import insert_if_absent, latest_per_key, mark_value, rows_to_sync, with_time
+from pvlake.operators.keyed import insert_if_absent, latest_per_key, mark_value, rows_to_sync, upsert, with_time
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
 
@@ -58,41 +58,53 @@ def load_readings(spark: SparkSession, lake_path: str, rows: DataFrame) -> bool:
 def backfill_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intraday history messages into the readings lake, then the serving sync.
 
-    Undecodable or keyless messages go to ``set_aside``; nothing is written when no
-    message qualifies.  Returns the lake after the run.
+    The lake after the run is the lake before it with every loaded key replaced
+    whole; it is written once, partitioned by day, under the run folder.
+    Undecodable or keyless messages go to ``set_aside``; nothing is written when
+    no message qualifies.  Returns the lake after the run.
     """
     out = run_dir(spark, "backfill_intraday")
     decoded = decoded_topics(spark, tables_dir, ("h1_data",), "readings")
     TP.set_aside(decoded).write.mode("overwrite").parquet(f"{out}/set_aside")
-    lake_path = f"{out}/lake_readings"
     schema = readings_schema()
-    bootstrap_table(spark, lake_path, table(spark, tables_dir, "lake_readings"), schema, TB.READINGS_PARTITIONS)
-    if load_readings(spark, lake_path, latest_rows(decoded, READING_KEY, "readings")):
-        lake = TB.read_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
-        served = table(spark, tables_dir, "served_readings")
-        new_rows = rows_to_sync(lake, served, READING_KEY, mark_value(served))
-        append_serving(new_rows, f"{out}/served_readings", schema, SERVING_READINGS_PARTS)
-    return TB.read_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
+    before = table(spark, tables_dir, "lake_readings").select(*schema.names)
+    rows = latest_rows(decoded, READING_KEY, "readings").persist()
+    try:
+        if rows.isEmpty():
+            return before
+        lake_path = f"{out}/lake_readings"
+        TB.write_table(upsert(before, rows, READING_KEY), lake_path, schema, TB.READINGS_PARTITIONS)
+    finally:
+        rows.unpersist()
+    lake = TB.read_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
+    served = table(spark, tables_dir, "served_readings")
+    new_rows = rows_to_sync(lake, served, READING_KEY, mark_value(served))
+    append_serving(new_rows, f"{out}/served_readings", schema, SERVING_READINGS_PARTS)
+    return lake
 
 
 def backfill_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily, monthly and yearly totals into the totals lake; new keys into serving.
 
     Serving is first write wins: a key it already holds is never replaced.
-    Returns the lake after the run.
+    Returns the lake after the run, written once under the run folder.
     """
     out = run_dir(spark, "backfill_period_totals")
     decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals")
     TP.set_aside(decoded).write.mode("overwrite").parquet(f"{out}/set_aside")
     schema = totals_schema()
-    lake_path = f"{out}/lake_totals"
-    bootstrap_table(spark, lake_path, table(spark, tables_dir, "lake_totals"), schema, TB.TOTALS_PARTITIONS)
-    rows = latest_rows(decoded, TOTALS_KEY, "totals")
-    if not rows.isEmpty():
-        TB.upsert_table(spark, lake_path, rows, schema, TB.TOTALS_PARTITIONS, TOTALS_KEY)
+    before = table(spark, tables_dir, "lake_totals").select(*schema.names)
+    rows = latest_rows(decoded, TOTALS_KEY, "totals").persist()
+    try:
+        if rows.isEmpty():
+            return before
+        lake_path = f"{out}/lake_totals"
+        TB.write_table(upsert(before, rows, TOTALS_KEY), lake_path, schema, TB.TOTALS_PARTITIONS)
         served = table(spark, tables_dir, "served_totals")
         fresh = with_time(insert_if_absent(rows, served, TOTALS_KEY))
         append_serving(fresh, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
+    finally:
+        rows.unpersist()
     return TB.read_table(spark, lake_path, schema, TB.TOTALS_PARTITIONS)
 
 

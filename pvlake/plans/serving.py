@@ -106,26 +106,23 @@ def serving_time_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
-    """Mark chunks ``keep`` or ``drop`` and delete dropped chunks from the serving tables.
+    """Mark chunks ``keep`` or ``drop``; the serving tables keep only rows of kept chunks.
 
-    The serving tables of the run are stored partitioned by chunk; a dropped chunk
-    is a partition folder removed whole, and kept partitions are not touched.
+    Each table is stored partitioned by chunk, so expiring is dropping whole
+    partitions and kept partitions are never rewritten.  Starting from a
+    snapshot, the run writes the kept chunks once, as partitions.
     """
     out = run_dir(spark, "apply_retention")
     actions = serving_time_chunks(spark, tables_dir).transform(lambda c: LC.retention_actions(c, as_of))
-    actions = actions.persist()
-    for name, lake_schema, parts in (
-        ("served_readings", readings_schema(), SERVING_READINGS_PARTS),
-        ("served_totals", totals_schema(), SERVING_TOTALS_PARTS),
+    for name, lake_schema, parts, totals in (
+        ("served_readings", readings_schema(), SERVING_READINGS_PARTS, False),
+        ("served_totals", totals_schema(), SERVING_TOTALS_PARTS, True),
     ):
-        path = f"{out}/{name}"
-        TB.write_table(table(spark, tables_dir, name), path, serving_schema(lake_schema), parts)
-        dropped = (actions.filter((F.col("table_name") == name) & (F.col("action") == "drop"))
-                   .select("granularity", F.to_date("chunk_start").alias("d")).collect())
-        for r in dropped:
-            sub = f"chunk_start={r['d']}" if name == "served_readings" else \
-                f"granularity={r['granularity']}/chunk_start={r['d']}"
-            TB.remove_partition(spark, path, sub)
+        rows = table(spark, tables_dir, name)
+        start, end = LC.chunk_bounds(F.col("granularity") if totals else None, F.unix_seconds("time"))
+        gran = F.col("granularity") if totals else F.lit(None).cast("int")
+        kept = rows.filter(~LC.expired(gran, end, as_of))
+        TB.write_table(kept, f"{out}/{name}", serving_schema(lake_schema), parts)
     return actions
 
 
