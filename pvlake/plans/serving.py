@@ -129,8 +129,9 @@ def apply_retention(spark: SparkSession, tables_dir: str, as_of: datetime = LC.D
 def compact_cold_chunks(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
     """List kept chunks old enough to compress and rewrite them sorted by key, zstd-coded.
 
-    One shuffle groups each cold chunk's rows into one task, which sorts them by
-    key and writes one compressed file per chunk; rows and values are unchanged.
+    Rows are rebalanced by chunk: adaptive execution puts a small chunk in one
+    task and one file and splits a large one over several tasks; each file is
+    sorted by key.  Rows and values are unchanged.
     """
     out = run_dir(spark, "compact_cold_chunks")
     chunks = serving_time_chunks(spark, tables_dir)
@@ -141,7 +142,7 @@ def compact_cold_chunks(spark: SparkSession, tables_dir: str, as_of: datetime =
             F.unix_seconds("chunk_start").alias("_chunk_start"), F.col("granularity").alias("chunk_granularity"))
         picked = rows.join(sel, ["_chunk_start"], "left_semi") if name == "served_readings" else \
             rows.join(sel, ["_chunk_start", "chunk_granularity"], "left_semi")
-        (picked.repartition("_chunk_start").sortWithinPartitions(*key)
+        (picked.hint("rebalance", "_chunk_start").sortWithinPartitions("_chunk_start", *key)
          .drop("table_name", "chunk_granularity", "_chunk_end")
          .write.mode("overwrite").option("compression", "zstd")
          .partitionBy("_chunk_start").parquet(f"{out}/{name}"))
