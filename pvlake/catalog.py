@@ -108,7 +108,9 @@ class MetricCatalog:
 
     @property
     def realtime(self) -> list[Metric]:
-        return sorted((m for m in self.metrics if m.position is not None), key=lambda m: m.position)
+        """The realtime metrics (every key that is not a period key), in catalog order."""
+        return sorted((m for m in self.metrics if not m.period_key),
+                      key=lambda m: (m.position is None, m.position or 0, m.column))
 
     @property
     def realtime_keys(self) -> list[str]:
@@ -139,7 +141,7 @@ class MetricCatalog:
 
     def chunk_keys(self) -> list[list[str]]:
         """Vendor keys of intraday requests 1..n, in catalog order."""
-        n = max(m.request_chunk or 0 for m in self.metrics)
+        n = max(m.request_chunk or 0 for m in self.realtime)
         return [[m.vendor_key for m in self.realtime if m.request_chunk == c] for c in range(1, n + 1)]
 
     @staticmethod
@@ -152,15 +154,23 @@ class MetricCatalog:
         rows = df.limit(max_rows + 1).collect()
         if len(rows) > max_rows:
             raise ValueError(f"metric catalog has more than {max_rows} rows")
-        metrics = tuple(
-            Metric(
-                r["vendor_key"], r["column_name"], r["unit"],
-                r["position"], r["request_chunk"],
-                bool(r["required_realtime"]), bool(r["period_key"]),
-            )
-            for r in rows
-        )
-        return MetricCatalog(metrics)
+        known = {m.column: m for m in _default_metrics() if not m.period_key}
+        metrics = []
+        for r in rows:
+            period = bool(r["period_key"])
+            position, chunk = r["position"], r["request_chunk"]
+            if not period:
+                # Position and request chunk may be missing; the column's place in the
+                # lake schema (or, for a new column, the end) stands in.
+                default = known.get(r["column_name"])
+                if position is None:
+                    position = default.position if default else None
+                if chunk is None:
+                    chunk = default.request_chunk if default else (
+                        (position - 1) // METRICS_PER_CHUNK + 1 if position else None)
+            metrics.append(Metric(r["vendor_key"], r["column_name"], r["unit"], position, chunk,
+                                  bool(r["required_realtime"]), period))
+        return MetricCatalog(tuple(metrics))
 
 
 DEFAULT_CATALOG = MetricCatalog(tuple(_default_metrics()))
