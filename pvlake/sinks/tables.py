@@ -136,10 +136,3 @@ def _remove(spark: SparkSession, path: str) -> None:
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
-
-def remove_partition(spark: SparkSession, table_path: str, partition: str) -> None:
-    """Drop one partition folder (``name=value[/name=value]``) of a table.
-
-    Jobs call it only on tables they created in the same run.
-    """
-    _remove(spark, f"{table_path}/{partition}")
