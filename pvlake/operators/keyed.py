@@ -42,6 +42,21 @@ def insert_if_absent(source: DataFrame, target: DataFrame, key: list[str]) -> Da
     return source.join(target.select(*key).filter(_key_not_null(key)), on=key, how="left_anti")
 
 
+def insert_new_keys(source: DataFrame, target: DataFrame, key: list[str],
+                    time_col: str = "collection_time") -> DataFrame:
+    """``insert_if_absent`` that reads only the target rows in the source's time range.
+
+    One scalar aggregate gives the source's first and last time; as literals they
+    prune the target's partitions and row groups, so a small batch never scans a
+    large serving table.
+    """
+    bounds = source.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi")).first()
+    if bounds["lo"] is None:
+        return source.limit(0)
+    in_range = F.col(time_col).between(F.lit(bounds["lo"]), F.lit(bounds["hi"]))
+    return insert_if_absent(source, target.filter(in_range), key)
+
+
 def _key_not_null(key: list[str]) -> Column:
     cond = None
     for k in key:

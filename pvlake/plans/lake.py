@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
-from pvlake.operators.keyed import insert_if_absent, latest_per_key, mark_value, rows_to_sync, upsert, with_time
+from pvlake.operators.keyed import insert_new_keys, latest_per_key, mark_value, rows_to_sync, upsert, with_time
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
 
@@ -101,7 +101,7 @@ def backfill_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         lake_path = f"{out}/lake_totals"
         TB.write_table(upsert(before, rows, TOTALS_KEY), lake_path, schema, TB.TOTALS_PARTITIONS)
         served = table(spark, tables_dir, "served_totals")
-        fresh = with_time(insert_if_absent(rows, served, TOTALS_KEY))
+        fresh = with_time(insert_new_keys(rows, served, TOTALS_KEY))
         append_serving(fresh, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
     finally:
         rows.unpersist()

@@ -112,11 +112,17 @@ def write_table(df: DataFrame, path: str, schema: T.StructType, parts: dict, mod
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.StructType,
                  parts: dict, key: list[str]) -> None:
     """Last-write-wins merge of ``source`` (one row per key) into the table at ``path``."""
-    src = _with_parts(source.select(*schema.names), parts)
+    src = _with_parts(source.select(*schema.names), parts).persist()
     target = read_table(spark, path, schema, parts, keep_parts=True)
     part_names = list(parts)
-    touched = src.select(*part_names).distinct()
-    in_touched = target.join(touched, on=part_names, how="left_semi")
+    # The partition values a batch touches are few (the days or years it spans);
+    # as literal lists they prune the target's scan to those folders.  Keyed rows
+    # never carry a null partition value.
+    touched = src.select(*part_names).distinct().collect()
+    cond = F.lit(bool(touched))
+    for i, name in enumerate(part_names):
+        cond = cond & F.col(name).isin(sorted({r[i] for r in touched}))
+    in_touched = target.filter(cond)
     merged = upsert(in_touched, src, key)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     _rebalanced(merged, parts).write.mode("overwrite").partitionBy(*part_names).parquet(staging)
@@ -124,6 +130,7 @@ def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.St
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*part_names).parquet(path))
     _remove(spark, staging)
+    src.unpersist()
 
 
 def append_table(df: DataFrame, path: str, schema: T.StructType, parts: dict) -> None:
