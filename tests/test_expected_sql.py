@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from pvlake.plans import analytics, reference_sql, serving
+from pvlake.plans import analytics, expected_sql, serving
 
 QUERIES = {
     "latest_readings": analytics.latest_readings,
@@ -53,14 +53,14 @@ def _rows(rows):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(reference_sql.statements()))
+@pytest.mark.parametrize("name", sorted(expected_sql.statements()))
 def test_query_matches_statement(spark, data_root, folder, name):
     tables_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    cursor = con.execute(reference_sql.statements()[name])
+    cursor = con.execute(expected_sql.statements()[name])
     cols = [d[0] for d in cursor.description]
     expected = _rows(cursor.fetchall())
     got = QUERIES[name](spark, tables_dir).select(*cols).collect()
