@@ -32,15 +32,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Lake, serving, dead-letter and checkpoint locations of the jobs live under
-    it, so every executor sees them and a lost executor loses nothing.
+    it, so every executor sees them and a lost executor loses nothing.  When the
+    session names none, the jobs use the session's warehouse directory, where
+    Spark keeps managed tables.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pvlake jobs write their tables under it"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 
