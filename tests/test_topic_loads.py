@@ -106,3 +106,52 @@ def test_rebuild(spark, topics, kind):
     assert set(got) == set(best)
     for k, (_, row) in best.items():
         assert all(_same(got[k][c], v) for c, v in row.items()), k
+
+
+def test_duplicate_keys(spark, topics):
+    d, decoded = topics
+    groups = {}
+    for s, t, reason, row in decoded:
+        if t in ("raw_data", "h1_data") and reason is None:
+            groups.setdefault((row["device_sn"], row["collection_time"]), []).append((s, t, row))
+    want = {}
+    for k, items in groups.items():
+        if len(items) > 1:
+            versions = {tuple(sorted((c, repr(v)) for c, v in row.items())) for _, _, row in items}
+            want[k] = (len(items), len(versions), min(s for s, _, _ in items), max(s for s, _, _ in items),
+                       sorted({t for _, t, _ in items}))
+    got = {(r.device_sn, r.collection_time): (r.messages, r.versions, r.first_seq, r.last_seq, list(r.topics))
+           for r in LK.duplicate_key_report(spark, d).collect()}
+    assert got == want
+
+
+def test_late_arrivals(spark, topics):
+    d, decoded = topics
+    published = {s: p for s, p in duckdb.connect().execute(
+        f"select seq, epoch(published_at) from '{d}/topic_records.parquet'").fetchall()}
+    want = {(s, row["device_sn"], row["collection_time"], math.floor(published[s]) - row["collection_time"])
+            for s, t, reason, row in decoded
+            if t == "raw_data" and reason is None and math.floor(published[s]) - row["collection_time"] > 900}
+    got = {(r.seq, r.device_sn, r.collection_time, r.delay_seconds) for r in LK.late_arrivals(spark, d).collect()}
+    assert got == want
+
+
+def test_period_label_epochs(spark, topics):
+    d, _ = topics
+    rows = duckdb.connect().execute(f"select topic, value from '{d}/topic_records.parquet'").fetchall()
+    want = set()
+    for t, v in rows:
+        if t not in PERIOD:
+            continue
+        try:
+            m = json.loads(v)
+        except Exception:
+            continue
+        if not isinstance(m, dict):
+            continue
+        g, label = _int(m.get("granularity"), 32), m.get("collection_time")
+        if g is None or not isinstance(label, str):
+            continue
+        want.add((g, label, _epoch(g, label)))
+    got = {(r.granularity, r.label, r.epoch) for r in LK.period_label_epochs(spark, d).collect()}
+    assert got == want
