@@ -6,14 +6,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes.  Time arithmetic in the library never depends on
-# the session time zone, but UTC keeps displayed timestamps unambiguous.
+# Settings the jobs are tuned for, applied only where the caller left them unset.
+# Time arithmetic never depends on the session time zone, which is left alone.
 RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
@@ -21,9 +19,7 @@ RECOMMENDED_CONF = {
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings in ``RECOMMENDED_CONF`` that the caller has not set."""
     for key, value in RECOMMENDED_CONF.items():
-        if key == "spark.sql.session.timeZone":
-            spark.conf.set(key, value)
-        elif spark.conf.get(key, None) in (None, ""):
+        if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
     return spark
 
