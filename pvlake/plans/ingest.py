@@ -35,6 +35,11 @@ def ingest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = run_dir(spark, "ingest_snapshots")
     classified, cat = _classified(spark, tables_dir)
+    # Only dead letters need the payload: keep the body text just for rejected
+    # bodies and bodies with a rejected device, so the persisted frame stays slim.
+    needs_payload = (F.col("outcome") == S.REJECTED) | (
+        (F.col("outcome") == S.ACCEPTED) & F.exists("devices", lambda d: F.size(d["reasons"]) > 0))
+    classified = classified.withColumn("body", F.when(needs_payload, F.col("body")))
     classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         readings = S.accepted_readings(classified, cat)
