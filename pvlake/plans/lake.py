@@ -59,9 +59,12 @@ def backfill_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intraday history messages into the readings lake, then the serving sync.
 
     The lake after the run is the lake before it with every loaded key replaced
-    whole; it is written once, partitioned by day, under the run folder.
-    Undecodable or keyless messages go to ``set_aside``; nothing is written when
-    no message qualifies.  Returns the lake after the run.
+    whole.  Starting from a read-only table snapshot, the merged lake is written
+    once, partitioned by day, under the run folder; a deployment's own lake is
+    merged partition by partition instead (``services.load_readings``, which
+    rewrites only the days the messages touch).  Undecodable or keyless messages
+    go to ``set_aside``; nothing is written when no message qualifies.  Returns
+    the lake after the run.
     """
     out = run_dir(spark, "backfill_intraday")
     decoded = decoded_topics(spark, tables_dir, ("h1_data",), "readings")
@@ -87,7 +90,8 @@ def backfill_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily, monthly and yearly totals into the totals lake; new keys into serving.
 
     Serving is first write wins: a key it already holds is never replaced.
-    Returns the lake after the run, written once under the run folder.
+    Returns the lake after the run, written once under the run folder (a
+    deployment's lake is merged partition by partition, ``services.load_period_totals``).
     """
     out = run_dir(spark, "backfill_period_totals")
     decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals")
