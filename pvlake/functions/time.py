@@ -127,7 +127,3 @@ def period_start(granularity, d) -> Column:
         .when(g == 4, F.trunc(d, "year"))
     )
 
-
-def coerce_double(text) -> Column:
-    """Numeric text to double; null when it does not read as a number."""
-    return _c(text).try_cast("double")
