@@ -109,20 +109,27 @@ def write_table(df: DataFrame, path: str, schema: T.StructType, parts: dict, mod
     writer.parquet(path)
 
 
+def touched_partitions(rows: DataFrame, part_names: list[str]) -> Column:
+    """A filter on the partition values ``rows`` fall in, as literal lists.
+
+    The values a batch touches are few (the days or years it spans), so they are
+    collected and become partition filters that prune a table's scan to those
+    folders.  Keyed rows never carry a null partition value.
+    """
+    touched = rows.select(*part_names).distinct().collect()
+    cond = F.lit(bool(touched))
+    for i, name in enumerate(part_names):
+        cond = cond & F.col(name).isin(sorted({r[i] for r in touched}))
+    return cond
+
+
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.StructType,
                  parts: dict, key: list[str]) -> None:
     """Last-write-wins merge of ``source`` (one row per key) into the table at ``path``."""
     src = _with_parts(source.select(*schema.names), parts).persist()
     target = read_table(spark, path, schema, parts, keep_parts=True)
     part_names = list(parts)
-    # The partition values a batch touches are few (the days or years it spans);
-    # as literal lists they prune the target's scan to those folders.  Keyed rows
-    # never carry a null partition value.
-    touched = src.select(*part_names).distinct().collect()
-    cond = F.lit(bool(touched))
-    for i, name in enumerate(part_names):
-        cond = cond & F.col(name).isin(sorted({r[i] for r in touched}))
-    in_touched = target.filter(cond)
+    in_touched = target.filter(touched_partitions(src, part_names))
     merged = upsert(in_touched, src, key)
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
     _rebalanced(merged, parts).write.mode("overwrite").partitionBy(*part_names).parquet(staging)

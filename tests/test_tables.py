@@ -39,3 +39,17 @@ def test_upsert_table_touches_only_its_partitions_and_replays_cleanly(spark):
                      for r in TB.read_table(spark, path, schema, TB.READINGS_PARTITIONS).collect())
         assert got == [("A", day1 + 10, 1.0), ("A", day2 + 10, 5.0), ("B", day2 + 20, 6.0)]
     assert _files(path, "2026-07-01") == untouched
+
+
+def test_upsert_reads_only_touched_partitions(spark):
+    path = f"{shared_dir(spark)}/test-prune-{uuid.uuid4().hex[:8]}"
+    schema = readings_schema()
+    day1, day2 = 1782864000, 1782950400
+    TB.write_table(_rows(spark, [("A", day1 + 10, 1.0), ("A", day2 + 10, 2.0)]), path, schema,
+                   TB.READINGS_PARTITIONS)
+    batch = TB._with_parts(_rows(spark, [("B", day2 + 20, 6.0)]), TB.READINGS_PARTITIONS)
+    target = TB.read_table(spark, path, schema, TB.READINGS_PARTITIONS, keep_parts=True)
+    pruned = target.filter(TB.touched_partitions(batch, list(TB.READINGS_PARTITIONS)))
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "lake_day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r.collection_time for r in pruned.collect()] == [day2 + 10]
