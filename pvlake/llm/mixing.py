@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pvlake.functions.columns import evaluate_once
 from pvlake.llm.tables import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -116,10 +117,13 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
               .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
               .withColumn("slots", F.round(F.col("target") / F.col("source_size") * F.col("blocks")).cast("long"))
               .withColumn("shards", F.greatest(F.lit(1), F.ceil(F.sum("slots").over(Window.partitionBy()) / shard_blocks))).filter("slots > 0"))
-    runs = quotas.select("rank", "blocks", "slots", "shards", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_SLOT_RUN))).alias("from")).repartition("rank", "from")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = (quotas.select("rank", "blocks", "slots", "shards", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_SLOT_RUN))).alias("from"))
+            .repartition(tasks, "rank", "from"))  # few rows, but each stands for many slots
     slots = runs.select("rank", "blocks", "shards", F.explode(F.sequence("from", F.least(F.col("from") + _SLOT_RUN, "slots") - 1)).alias("slot"))
-    return slots.select(F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "rank", "slot"), F.col("shards")).alias("shard"), "rank", "slot",
-                        _permuted(F.pmod(slot, n), n, F.lit(seed), F.col("rank"), F.floor(slot / n)).alias("block"))
+    drawn = slots.select(F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "rank", "slot"), F.col("shards")).alias("shard"), "rank", "slot",
+                         _permuted(F.pmod(slot, n), n, F.lit(seed), F.col("rank"), F.floor(slot / n)).alias("block"))
+    return drawn.repartition("rank", "block")  # joins then see the true size, not that of the runs
 
 
 def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -166,7 +170,8 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                                                    F.array_join(F.slice(words, (p["first"] + 1).cast("int"), p["words"].cast("int")), " ").alias("text")))
 
     placed = kept.join(lay_out(sizes, targets, seed).select("row", "size", "rank", "at"), "row")
-    cut = (placed.select("id", "source", "rank", "at", F.explode(with_text(words_of(F.col("text")), pieces(F.col("at"), F.col("size"), block_words))).alias("piece"))
+    split = evaluate_once(placed, words=words_of(F.col("text"))).drop("text")  # once per document, not per piece
+    cut = (split.select("id", "source", "rank", "at", F.explode(with_text(F.col("words"), pieces(F.col("at"), F.col("size"), block_words))).alias("piece"))
            .select("id", "source", "rank", (F.col("at") + F.col("piece.first")).alias("place"), "piece.*"))
     return (cut.join(draw_slots(targets, block_words, seed=seed), ["rank", "block"])
             .select("shard", "rank", "slot", "place", "source", F.col("id").alias(id_col), "first", "text"))

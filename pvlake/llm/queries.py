@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import decontamination, main_text, mixing, quality_model, secret_scan, simhash
+from pvlake.llm import decontamination, main_text, mixing, quality_model, quality_rules, secret_scan, simhash
 from pvlake.llm.tables import table
 
 #: One document in so many is kept from training and tells how good a model is.
@@ -68,3 +68,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = quality_weights(docs, table(spark, tables_dir, "labels"))
     return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_model.quality_score(F.col("text"), weights).alias("score"))
             .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int")))
+
+
+def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of each document and whether fixed and learned quality rules keep it."""
+    judged = quality_rules.judged(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "dropped_by")
