@@ -30,3 +30,126 @@ ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often the body names it."""
     return F.transform(F.array(value), body)[0]
+
+
+def _stream(key: str, kind: str, turn: Column, half: Column, n: Column) -> Column:
+    """128 hexadecimal digits that depend on the key and on all that is given."""
+    return F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), n.cast("string"), turn.cast("string"), half.cast("string")), 512)
+
+
+def _number(hexadecimal: Column, digits: int) -> Column:
+    return F.conv(F.substring(hexadecimal, 1, digits), 16, 10).cast("long")
+
+
+def permuted_number(x: Column, left: int, right: int, key: str, kind: str) -> Column:
+    """A keyed one-to-one map of the numbers from 0 to ``left * right - 1``."""
+    def turn(s: Column, i: Column) -> Column:
+        a = (s["a"] + _number(_stream(key, kind, i, s["b"], F.lit(left)), 12)) % left
+        b = (s["b"] + _number(_stream(key, kind, i, s["a"], F.lit(right)), 12)) % right
+        return F.when(i % 2 == 0, F.struct(a.alias("a"), s["b"].alias("b"))).otherwise(F.struct(s["a"].alias("a"), b.alias("b")))
+
+    start = F.struct(F.floor(x / right).cast("long").alias("a"), (x % right).cast("long").alias("b"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: s["a"] * right + s["b"])
+
+
+def permuted_string(x: Column, alphabet: str, key: str, kind: str) -> Column:
+    """A keyed one-to-one map of the strings over ``alphabet`` of each length, up to 60 characters."""
+    def shifted(half: Column, stream: Column) -> Column:
+        def shift(c: Column, k: Column) -> Column:
+            by = F.conv(F.substr(stream, k * 4 + 1, F.lit(4)), 16, 10).cast("int")
+            return F.substr(F.lit(alphabet), (F.instr(F.lit(alphabet), c) - 1 + by) % len(alphabet) + 1, F.lit(1))
+
+        return F.when(half == "", "").otherwise(F.array_join(F.transform(F.split(half, ""), shift), ""))
+
+    def turn(s: Column, i: Column) -> Column:
+        n = F.length(s["a"]) + F.length(s["b"])
+        return F.when(i % 2 == 0, F.struct(shifted(s["a"], _stream(key, kind, i, s["b"], n)).alias("a"), s["b"].alias("b"))).otherwise(
+            F.struct(s["a"].alias("a"), shifted(s["b"], _stream(key, kind, i, s["a"], n)).alias("b")))
+
+    middle = F.floor(F.length(x) / 2).cast("int")
+    start = F.struct(F.substr(x, F.lit(1), middle).alias("a"), F.substr(x, middle + 1).alias("b"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: F.concat(s["a"], s["b"]))
+
+
+def _refilled(form: Column, kept: str, new: Column) -> Column:
+    """``form`` with its characters outside the class ``kept`` replaced by those of ``new``, in order."""
+    def put(s: Column, c: Column) -> Column:
+        return F.when(c.rlike(f"^{kept}$"), F.struct(F.concat(s["done"], c).alias("done"), s["at"].alias("at"))).otherwise(
+            F.struct(F.concat(s["done"], F.substr(new, s["at"], F.lit(1))).alias("done"), (s["at"] + 1).alias("at")))
+
+    return F.aggregate(F.split(form, ""), F.struct(F.lit("").alias("done"), F.lit(1).alias("at")), put, lambda s: s["done"])
+
+
+def _check_digit(body: Column) -> Column:
+    """The digit that makes ``body`` followed by it pass the Luhn check."""
+    def add(total: Column, c: Column, double: Column) -> Column:
+        d = c.cast("int") * F.when(double, 2).otherwise(1)
+        return total + d % 10 + F.floor(d / 10).cast("int")
+
+    digits = F.zip_with(F.split(F.reverse(body), ""), F.sequence(F.lit(1), F.length(body)), lambda c, k: F.struct(c.alias("c"), k.alias("k")))
+    return F.aggregate(digits, F.lit(0), lambda t, x: add(t, x["c"], x["k"] % 2 == 1), lambda t: (10 - t % 10) % 10)
+
+
+def _email(value: Column, key: str) -> Column:
+    """The name before the @ changes, letters to letters and digits to digits; its host stays."""
+    name = F.lower(F.substring_index(value, "@", 1))
+    letters = _refilled(name, "[^a-z]", permuted_string(F.regexp_replace(name, "[^a-z]", ""), "abcdefghijklmnopqrstuvwxyz", key, "letters"))
+    both = _with(letters, lambda n: _refilled(n, "[^0-9]", permuted_string(F.regexp_replace(n, "[^0-9]", ""), "0123456789", key, "digits")))
+    return F.concat(both, F.lit("@"), F.substring_index(value, "@", -1))
+
+
+def _ip(value: Column, key: str) -> Column:
+    number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda n, octet: n * 256 + octet.cast("long"))
+    return _with(permuted_number(number, 1 << 16, 1 << 16, key, "ip"),
+                 lambda n: F.array_join(F.transform(F.array(*[F.lit(24 - 8 * k) for k in range(4)]), lambda k: F.floor(n / F.pow(F.lit(2), k)).cast("long") % 256), "."))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Dates from 1900 to 2099, which are 17 times 4297 days; what is no date stays."""
+    first = F.lit("1900-01-01").cast("date")
+    day = F.date_diff(value.try_cast("date"), first)
+    return F.coalesce(F.date_add(first, permuted_number(day, 17, 4297, key, "date").cast("int")).cast("string"), value)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The country code, up to the first mark after it, stays; without a mark it is one digit."""
+    code = F.regexp_extract(value, r"^(\+(?:\d{1,3}(?=\D)|\d))", 1)
+    rest = F.substr(value, F.length(code) + 1)
+    return F.concat(code, _refilled(rest, "[^0-9]", permuted_string(F.regexp_replace(rest, "[^0-9]", ""), "0123456789", key, "phone")))
+
+
+def _card(value: Column, key: str) -> Column:
+    """A number that passes the Luhn check gets one that does; one that fails, one that fails by as much."""
+    def of_digits(digits: Column) -> Column:
+        body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+        off = F.substr(digits, F.length(digits)).cast("int") - _check_digit(body)
+        return _with(permuted_string(body, "0123456789", key, "card"), lambda new: F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))
+
+    return _refilled(value, "[^0-9]", _with(F.regexp_replace(value, "[^0-9]", ""), of_digits))
+
+
+_MAPS = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
+
+
+def pseudonym(value: Column, key: str) -> Column:
+    """The pseudonym of one value that has one of the forms in ``PATTERNS``."""
+    chosen = None
+    for kind, pattern in PATTERNS.items():
+        condition = value.rlike(f"^(?:{pattern})$")
+        chosen = F.when(condition, _MAPS[kind](value, key)) if chosen is None else chosen.when(condition, _MAPS[kind](value, key))
+    return chosen.otherwise(value)
+
+
+def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each document's text with personal data replaced by pseudonyms.
+
+    One row per input row: the id, the text, and ``n_replaced``, how many values
+    were found in it.  Other columns are ignored, whatever their names.  Texts
+    without such values stay as they are; null stays null.
+    """
+    text = F.col("text")
+    found = F.when(text.rlike(r"@|\d[\d .()-]{5}"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    values = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
+    around = F.split(text, ANY, -1)
+    joined = F.array_join(F.zip_with(around, F.transform("found", lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    return values.select(F.col("id").alias(id_col), F.when(F.size("found") > 0, joined).otherwise(text).alias(text_col), F.size("found").cast("long").alias("n_replaced"))

@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import decontamination, main_text, mixing, quality_model, quality_rules, secret_scan, simhash
+from pvlake.llm import (decontamination, main_text, mixing, pseudonyms, quality_model, quality_rules, secret_scan, simhash,
+                        token_counts, url_filter)
 from pvlake.llm.tables import table
 
 #: One document in so many is kept from training and tells how good a model is.
@@ -74,3 +75,22 @@ def document_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of each document and whether fixed and learned quality rules keep it."""
     judged = quality_rules.judged(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "dropped_by")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document before and after its repeated lines are taken out."""
+    return token_counts.token_counts(table(spark, tables_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page's address is blocked or allowed, by rule or else by its characters."""
+    return url_filter.judged_urls(table(spark, tables_dir, "pages"))
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The session's ``pvlake.pseudonym.key`` is the secret that links them; without
+    it the pseudonyms are those of the empty key, which anyone can undo.
+    """
+    return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), spark.conf.get("pvlake.pseudonym.key", ""))
