@@ -121,9 +121,8 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_blocks:
     runs = (quotas.select("rank", "blocks", "slots", "shards", F.explode(F.sequence(F.lit(0), F.col("slots") - 1, F.lit(_SLOT_RUN))).alias("from"))
             .repartition(tasks, "rank", "from"))  # few rows, but each stands for many slots
     slots = runs.select("rank", "blocks", "shards", F.explode(F.sequence("from", F.least(F.col("from") + _SLOT_RUN, "slots") - 1)).alias("slot"))
-    drawn = slots.select(F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "rank", "slot"), F.col("shards")).alias("shard"), "rank", "slot",
-                         _permuted(F.pmod(slot, n), n, F.lit(seed), F.col("rank"), F.floor(slot / n)).alias("block"))
-    return drawn.repartition("rank", "block")  # joins then see the true size, not that of the runs
+    return slots.select(F.pmod(F.xxhash64(F.lit(seed), F.lit("shard"), "rank", "slot"), F.col("shards")).alias("shard"), "rank", "slot",
+                        _permuted(F.pmod(slot, n), n, F.lit(seed), F.col("rank"), F.floor(slot / n)).alias("block")).hint("merge")  # far more rows than its source
 
 
 def word_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -144,7 +143,7 @@ def mix_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     targets = stored(source_targets(sizes), "mixing-targets")
     cut = (lay_out(sizes, targets, seed).select("row", "rank", F.explode(pieces(F.col("at"), F.col("size"), block_words)).alias("piece"))
            .select("row", "rank", "piece.block", "piece.words"))
-    times = draw_slots(targets, block_words, seed=seed).groupBy("rank", "block").agg(F.count("*").alias("times"))
+    times = draw_slots(targets, block_words, seed=seed).groupBy("rank", "block").agg(F.count("*").alias("times")).hint("merge")
     taken = cut.join(times, ["rank", "block"]).groupBy("row").agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     of = targets.select(F.col("source").alias("of"), "source_size", "target")
     return (sizes.join(taken, "row", "left").join(of, F.col("source").eqNullSafe(F.col("of")))
