@@ -18,19 +18,3 @@ def evaluate_once(df: DataFrame, **cols: Column) -> DataFrame:
     packed = F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))
     keep = [c for c in df.columns if c not in cols]
     return df.select(*keep, F.inline(packed))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input held in fewer partitions than the cluster has cores.
-
-    Per-row work such as parsing JSON bodies is CPU-bound; a small landed file
-    arrives as one partition and would be parsed by one task.  Inputs that
-    already span the cluster (every large one) are returned untouched, so this
-    adds a shuffle only where the data is small.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

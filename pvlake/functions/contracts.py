@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+#: Text that reads as a decimal number, without the names and suffixes that a cast also takes.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 # Reason codes of structural faults, in the order they are reported.

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlake.functions.time import date_to_epoch, local_epoch, utc_date
@@ -69,16 +69,27 @@ def expected_power(lake: DataFrame, fleet: DataFrame) -> DataFrame:
 def power_anomalies(lake: DataFrame, fleet: DataFrame, below: float = 0.5, min_expected: float = 0.05) -> DataFrame:
     """Readings whose AC output is under ``below`` times what site peers produce then.
 
-    Expected output = the device's rated power x the median specific power of its
-    site's readings in the same month and local hour (an approximate median, a
-    mergeable sketch).  Hours where peers produce under ``min_expected`` of rated
-    power (night, dawn) are not judged.
+    Each device has a median specific power per month and local hour; what is
+    expected of a device is its rated power times the median of the *other*
+    devices of its site, however often each reports.  Devices without such peers,
+    and hours where peers produce under ``min_expected`` of rated power (night,
+    dawn), are not judged.
     """
     rows = expected_power(lake, fleet)
-    profile = rows.groupBy("site", "month", "hour").agg(
-        F.percentile_approx("specific", 0.5, 10_000).alias("peer_specific"),
-        F.countDistinct("device_sn").alias("peer_devices"))
-    scored = rows.join(profile, ["site", "month", "hour"]).withColumn(
+    own = rows.groupBy("site", "month", "hour", "device_sn").agg(F.percentile_approx("specific", 0.5, 10_000).alias("typical"))
+    place = Window.partitionBy("site", "month", "hour")
+    # In order of size, the median of the others skips the device's own place.
+    ranked = own.withColumn("_at", F.row_number().over(place.orderBy("typical", "device_sn")))
+    sites = own.groupBy("site", "month", "hour").agg(F.sort_array(F.collect_list("typical")).alias("_all"))
+
+    def other(k: Column) -> Column:
+        return F.get("_all", (k + F.when(k >= F.col("_at") - 1, 1).otherwise(0)).cast("int"))
+
+    n = F.size("_all") - 1
+    profile = ranked.join(sites, ["site", "month", "hour"]).filter(n > 0).select(
+        "site", "month", "hour", "device_sn", n.alias("peer_devices"),
+        ((other(F.floor((n - 1) / 2)) + other(F.floor(n / 2))) / 2).alias("peer_specific"))
+    scored = rows.join(profile, ["site", "month", "hour", "device_sn"]).withColumn(
         "expected_w", F.col("peer_specific") * F.col("rated_power"))
     flagged = scored.filter((F.col("peer_specific") >= min_expected)
                             & (F.col("total_active_ac_output_power") < F.lit(below) * F.col("expected_w")))
@@ -106,14 +117,16 @@ def profile_clusters(lake: DataFrame, fleet: DataFrame, k: int = 4, seed: int =
     """Cluster devices by normalised hourly profile with k-means, iterated to convergence.
 
     A tolerance of zero keeps Spark ML's k-means refining until no centroid moves,
-    that is until assignments stop changing (``max_iter`` only guards against a
-    cycle).  Each device row carries its cluster and its profile's peak hour.
+    that is until assignments stop changing (reaching ``max_iter`` before
+    is an error).  Each device row carries its cluster and its profile's peak hour.
     """
     profiles = hourly_profiles(lake, fleet)
     n = profiles.count()
     data = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=max(1, min(k, n)), seed=seed, tol=0.0, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(data)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"clusters still change after {max_iter} iterations; raise max_iter")
     out = model.transform(data)
     return out.select("device_sn", F.col("cluster").cast("int").alias("cluster"),
                       (F.array_position("profile", F.array_max("profile")) - 1).cast("int").alias("peak_hour"),

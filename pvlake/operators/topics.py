@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import BASE_COLUMNS, DEFAULT_CATALOG, MetricCatalog
 from pvlake.functions import contracts as C
-from pvlake.functions.columns import evaluate_once, spread
+from pvlake.functions.columns import evaluate_once
 from pvlake.functions.time import period_to_epoch
 
 REALTIME, BACKFILL = "realtime", "backfill"
@@ -40,6 +40,20 @@ def _whole(f: Column) -> Column:
     return F.when(F.schema_of_variant(f).isin(*C.INTEGER_TYPES), F.try_variant_get(f, "$", "long"))
 
 
+def _one_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The parser stops after the first value; as the only element of an array, a
+    value with anything behind it is malformed or has a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.coalesce(text.rlike(r"^\s*\{") & alone, F.lit(False))
+
+
+_STRICT = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def message_schema(metrics: list[str]) -> str:
     """Read schema of a flat message.
 
@@ -66,14 +80,11 @@ def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG
     metrics = catalog.columns if kind == "readings" else catalog.period_columns
     keep = [c for c in records.columns if c in ("seq", "topic", "published_at", "msg_partition", "msg_offset")]
     parsed = evaluate_once(
-        spread(records.select(*keep, "value")),
-        _r=F.from_json("value", message_schema(metrics), {"columnNameOfCorruptRecord": "_corrupt"}),
+        records.select(*keep, "value"),
+        _r=F.from_json("value", message_schema(metrics), _STRICT),
+        _object=_one_object(F.col("value")),
     )
     r = F.col("_r")
-    # A flagged message is still an object when only a field's type was off.
-    is_object = F.when(r["_corrupt"].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys("value").isNotNull()
-    )
     topic = F.col("topic")
     period_g = _topic_granularity(topic)
     ct_text = _text(r["collection_time"])
@@ -95,7 +106,7 @@ def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG
          .when(topic == "h1_data", F.lit(BACKFILL))
          .otherwise(F.lit(None).cast("string"))).alias("source"),
         F.when(period_g.isNotNull(), ct_text).alias("label"),
-        is_object.alias("_object"),
+        "_object",
         *[r[c].alias(c) for c in metrics],
     )
     reason = (

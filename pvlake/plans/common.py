@@ -8,9 +8,19 @@ from pvlake.catalog import MetricCatalog
 from pvlake.session import configure, new_run_dir
 
 
+#: Landed tables whose JSON bodies cost far more to parse than to move.
+LANDED = ("poll_responses", "history_responses", "topic_records")
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The table ``name`` under ``tables_dir`` (one Parquet file or folder per table)."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """The table ``name`` under ``tables_dir`` (one Parquet file or folder per table).
+
+    A landed table of a few small files is dealt out over the cores as it is read.
+    The number of its splits is that of the scan alone, so asking runs no job.
+    """
+    rows = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if name in LANDED and rows.rdd.getNumPartitions() < cores else rows
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> MetricCatalog:

@@ -196,3 +196,19 @@ def lake_serving_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
                            F.when(status == "differs", differing)
                            .otherwise(F.array().cast("array<string>")).alias("differing_columns"))
     return result.filter(F.col("status").isNotNull())
+
+
+def served_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals missing on either side, frozen in serving at a smaller figure, or otherwise different."""
+    others = [c for c in totals_schema().names if c not in TOTALS_KEY]
+    lake, served = (keyed(table(spark, tables_dir, name), TOTALS_KEY).select(*TOTALS_KEY, F.struct(*others).alias(side))
+                    for name, side in (("lake_totals", "_lake"), ("served_totals", "_served")))
+    lake_kwh, served_kwh = F.col("_lake.total_active_production"), F.col("_served.total_active_production")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"_lake.{c}").eqNullSafe(F.col(f"_served.{c}")), F.lit(c)) for c in others]))
+    both = F.col("_lake").isNotNull() & F.col("_served").isNotNull()
+    status = (F.when(F.col("_served").isNull(), "missing_in_serving").when(F.col("_lake").isNull(), "missing_in_lake")
+              .when(served_kwh < lake_kwh, "frozen").when(F.size(differing) > 0, "differs"))
+    return (lake.join(served, TOTALS_KEY, "full_outer")
+            .select(*TOTALS_KEY, status.alias("status"), lake_kwh.alias("lake_kwh"), served_kwh.alias("served_kwh"),
+                    F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("differing_columns"))
+            .filter("status is not null"))

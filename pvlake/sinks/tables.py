@@ -17,6 +17,7 @@ partitions.  One writer per table at a time.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,10 +117,11 @@ def touched_partitions(rows: DataFrame, part_names: list[str]) -> Column:
     collected and become partition filters that prune a table's scan to those
     folders.  Keyed rows never carry a null partition value.
     """
-    touched = rows.select(*part_names).distinct().collect()
-    cond = F.lit(bool(touched))
-    for i, name in enumerate(part_names):
-        cond = cond & F.col(name).isin(sorted({r[i] for r in touched}))
+    *outer, last = part_names
+    cond = F.lit(False)
+    for r in rows.select(*part_names).distinct().groupBy(*outer).agg(F.sort_array(F.collect_list(last)).alias(last)).collect():
+        same = [F.col(name) == r[name] for name in outer]
+        cond = cond | reduce(Column.__and__, same, F.col(last).isin(r[last]))
     return cond
 
 

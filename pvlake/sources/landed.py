@@ -50,16 +50,25 @@ def stream_responses(spark: SparkSession, path: str, schema: T.StructType, fmt:
 
 def read_kafka_topics(spark: SparkSession, servers: str, topics: list[str],
                       options: dict | None = None) -> DataFrame:
-    """Whole topics, earliest to latest, as topic records (``seq`` is the offset)."""
+    """Whole topics, earliest to latest, as topic records.
+
+    Offsets of different topics cannot be compared, so ``seq`` is the time of
+    publishing in milliseconds, then the offset's last six digits.
+    """
     raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
            .option("endingOffsets", "latest").options(**(options or {})).load())
-    return raw.select(F.col("offset").alias("seq"), "topic", F.col("partition").alias("msg_partition"),
+    return raw.select((F.unix_millis("timestamp") * 1_000_000 + F.col("offset") % 1_000_000).alias("seq"), "topic", F.col("partition").alias("msg_partition"),
                       F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
                       F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))
 
 
 def read_topic_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Messages published to a topic folder (``publish`` with ``format="files"``)."""
-    return _with_seq(spark.read.json(path).select(
-        "topic", F.col("key").alias("msg_key"), F.col("value").cast("string").alias("value")))
+    """Messages published to a topic folder (``publish`` with ``format="files"``).
+
+    ``seq`` is the one they were published with or else the time of publishing, so
+    a later message wins whatever files hold the two.
+    """
+    rows = spark.read.schema("topic string, key string, value string, published_at timestamp, seq long").json(path)
+    return rows.select("topic", F.col("key").alias("msg_key"), "value", "published_at",
+                       F.coalesce("seq", F.unix_micros("published_at")).alias("seq"))

@@ -38,6 +38,7 @@ QUERIES = {
     "serving_time_chunks": serving.serving_time_chunks,
     "apply_retention": serving.apply_retention,
     "compact_cold_chunks": serving.compact_cold_chunks,
+    "served_totals_drift": serving.served_totals_drift,
     "sync_readings_keys": serving.sync_readings,
     "sync_totals_keys": serving.sync_totals,
     "full_resync_readings_keys": serving.full_resync_readings,

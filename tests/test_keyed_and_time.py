@@ -45,9 +45,9 @@ def test_latest_per_key_takes_highest_seq_whatever_the_partitioning(spark):
 
 
 @pytest.mark.parametrize("g, label, epoch", [
-    (2, "2026-05-30", 1780099200), (3, "2026-5", 1777593600), (3, "2026-7", 1782864000),
-    (3, "2026-07", 1782864000), (4, "2026", 1767225600), (2, "2025-02-30", None), (5, "2026", None),
-    (3, "2026-007", None), (2, " 2026-05-30", None),
+    (2, "2026-04-11", 1775865600), (3, "2026-4", 1775001600), (3, "2026-3", 1772323200),
+    (3, "2026-03", 1772323200), (4, "2025", 1735689600), (2, "2025-02-30", None), (5, "2026", None),
+    (3, "2026-007", None), (2, " 2026-04-11", None),
 ])
 def test_period_labels(spark, g, label, epoch):
     df = spark.createDataFrame([(g, label)], "g int, label string")
@@ -58,13 +58,13 @@ def test_epoch_conversions_do_not_depend_on_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        df = spark.createDataFrame([(1782887125,), (1793511000,), (1793514600,)], "e long")
+        df = spark.createDataFrame([(1781234567,), (1793511000,), (1793514600,)], "e long")
         rows = df.select(TM.readable_time("e").alias("t"), TM.utc_date("e").alias("d"),
                          TM.local_hour("e", F.lit("America/New_York")).alias("h"),
                          F.unix_seconds(TM.epoch_to_timestamp("e")).alias("back")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert rows[0].t == "2026-07-01 06:25:25" and str(rows[0].d) == "2026-07-01"
+    assert rows[0].t == "2026-06-12 03:22:47" and str(rows[0].d) == "2026-06-12"
     # Two instants an hour apart in the autumn overlap stay distinct and read 01:xx locally.
     assert [r.back for r in rows[1:]] == [1793511000, 1793514600]
     assert [r.h for r in rows[1:]] == [1, 1]

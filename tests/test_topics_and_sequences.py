@@ -19,8 +19,8 @@ MESSAGES = [
     (2, "raw_data", json.dumps({"device_sn": "A", "collection_time": "100"})),
     (3, "raw_data", '{"device_sn": "A", "collection_time": 1'),
     (4, "raw_data", json.dumps({"device_sn": None, "collection_time": 100})),
-    (5, "h1_data", json.dumps({"device_sn": "A", "granularity": 1, "collection_time": "1780407509x"})),
-    (6, "h1_data", json.dumps({"device_sn": "A", "granularity": 1, "collection_time": "1780407509",
+    (5, "h1_data", json.dumps({"device_sn": "A", "granularity": 1, "collection_time": "1779012345x"})),
+    (6, "h1_data", json.dumps({"device_sn": "A", "granularity": 1, "collection_time": "1779012345",
                                "rated_power": "3000", "extra": 1})),
     (7, "h3_data", json.dumps({"device_sn": "A", "granularity": 2, "collection_time": "2026-7"})),
     (8, "h3_data", json.dumps({"device_sn": "A", "granularity": 3, "collection_time": "2026-7"})),
@@ -40,7 +40,7 @@ def test_decode_reasons_and_types(spark):
     assert got[3].reason == "malformed_json"
     assert got[4].reason == "null_key" and got[10].reason == "null_key"
     assert got[5].reason == "bad_time"
-    assert got[6].reason is None and got[6].collection_time == 1780407509 and got[6].rated_power is None
+    assert got[6].reason is None and got[6].collection_time == 1779012345 and got[6].rated_power is None
     assert got[7].reason == "bad_granularity"
     assert got[8].reason is None and got[8].collection_time == 1782864000
     assert got[9].reason == "bad_time"
