@@ -103,3 +103,17 @@ def rows_to_sync(lake: DataFrame, serving: DataFrame, key: list[str], mark: int
         serving_keys = serving_keys.filter(F.col("collection_time") > F.lit(mark))
     rows = rows.dropDuplicates(key)
     return with_time(insert_if_absent(rows, serving_keys, key))
+
+
+def revisions(rows: DataFrame, key: list[str], values: list[str], seq: str = "seq", at: str = "published_at") -> DataFrame:
+    """Every version of each key's ``values`` with the time it was valid.
+
+    In order of ``seq``, a version begins at each row whose values differ from the
+    row before (nulls are equal).  Adds ``revision`` (from 1), ``valid_from`` and
+    ``valid_to``, null for the version that still holds.
+    """
+    order = Window.partitionBy(*key).orderBy(seq)
+    now = F.struct(*values)
+    starts = rows.withColumn("_before", F.lag(now).over(order)).filter(~now.eqNullSafe(F.col("_before")))
+    return starts.select(*key, F.row_number().over(order).alias("revision"), seq, *values,
+                         F.col(at).alias("valid_from"), F.lead(at).over(order).alias("valid_to"))

@@ -149,3 +149,14 @@ def serving_chunk_start(granularity: Column | None) -> Column:
     """Partition value of a serving row: its chunk's first day."""
     start, _ = chunk_bounds(granularity, F.unix_seconds(F.col("time")))
     return F.date_from_unix_date((start / SECONDS_PER_DAY).cast("int"))
+
+
+def hourly_summary(readings: DataFrame) -> DataFrame:
+    """Serving readings per device and UTC hour: rows, mean and peak power, and the last counter seen."""
+    power, counter = F.col("total_active_ac_output_power"), F.col("total_active_production")
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("time") / 3600) * 3600)
+    return readings.groupBy("device_sn", hour.alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(power).alias("avg_power_w"),
+        F.max(power).alias("max_power_w"),
+        F.max_by(counter, F.when(counter.isNotNull(), F.struct("time", "collection_time"))).alias("production_counter_kwh"))

@@ -176,3 +176,31 @@ def yield_degradation_trend(totals: DataFrame, fleet: DataFrame, before_year: in
         F.avg("yield").alias("mean_yield"),
         F.regr_slope("yield", F.col("_year").cast("double")).alias("slope_per_year"),
     ).filter(F.col("years") >= 3)
+
+
+def peer_energy_loss(totals: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Energy each device lost per month against the other devices of its site on the same days.
+
+    Expected is the median specific yield of the others times the device's own
+    power; days with fewer than two others do not count.  With a site's yields in
+    order, the others' middle values stand at most one place beside the site's
+    own, so one window per (site, day) finds them for all devices at once.
+    """
+    group = Window.partitionBy("site", "day")
+    ranked = (specific_yield(totals, fleet, 2).withColumn("day", utc_date("collection_time"))
+              .withColumn("_at", F.row_number().over(group.orderBy("yield", "device_sn")))
+              .withColumn("_others", F.count(F.lit(1)).over(group) - 1).filter("_others >= 2"))
+
+    def of_others(place: Column) -> Column:
+        """The yield at a place (from 1) of the order without the row itself."""
+        here, after = (F.max(F.when(F.col("_at") == at, F.col("yield"))).over(group) for at in (place, place + 1))
+        return F.when(F.col("_at") > place, here).otherwise(after)
+
+    low, high = F.floor((F.col("_others") + 1) / 2), F.floor((F.col("_others") + 2) / 2)
+    kilowatts = F.col("rated_power") / 1000
+    days = ranked.withColumn("_expected", (of_others(low) + of_others(high)) / 2 * kilowatts)
+    return days.groupBy("device_sn", F.trunc("day", "month").alias("month"), "site").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum(PRODUCTION).alias("production_kwh"),
+        F.sum("_expected").alias("expected_kwh"),
+        F.sum(F.greatest(F.col("_expected") - F.col(PRODUCTION), F.lit(0.0))).alias("lost_kwh"))

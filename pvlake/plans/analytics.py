@@ -174,3 +174,7 @@ def approx_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _realtime_messages(spark, tables_dir).select(utc_date("collection_time").alias("day"), "device_sn")
     return rows.groupBy("day").agg(
         F.approx_count_distinct("device_sn", DISTINCT_RSD).cast("double").alias("active_devices"))
+
+
+def peer_energy_loss_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TT.peer_energy_loss(_totals(spark, tables_dir), _fleet(spark, tables_dir))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
-from pvlake.operators.keyed import insert_new_keys, latest_per_key, mark_value, rows_to_sync, upsert, with_time
+from pvlake.operators.keyed import insert_new_keys, latest_per_key, mark_value, revisions, rows_to_sync, upsert, with_time
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
 
@@ -179,3 +179,9 @@ def late_arrivals(spark: SparkSession, tables_dir: str, threshold: int = 900) ->
         .select("seq", "device_sn", "collection_time", "published_at", delay.alias("delay_seconds"))
         .filter(F.col("delay_seconds") > threshold)
     )
+
+
+def period_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each period total sent on the period topics, and when it was valid."""
+    decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals").filter(F.col("reason").isNull())
+    return revisions(decoded, TOTALS_KEY, catalog(spark, tables_dir).period_columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.operators import lifecycle as LC
-from pvlake.operators.keyed import high_water_mark, insert_if_absent, keyed, mark_value, rows_to_sync, with_time
+from pvlake.operators.keyed import high_water_mark, insert_if_absent, keyed, mark_value, rows_to_sync, upsert, with_time
 from pvlake.plans.common import run_dir, table
 from pvlake.plans.lake import SERVING_READINGS_PARTS, SERVING_TOTALS_PARTS, append_serving
 from pvlake.sinks import tables as TB
@@ -212,3 +212,29 @@ def served_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(*TOTALS_KEY, status.alias("status"), lake_kwh.alias("lake_kwh"), served_kwh.alias("served_kwh"),
                     F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("differing_columns"))
             .filter("status is not null"))
+
+
+def rollup_expiring_readings(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
+    """Hourly summary of the readings that retention would drop, in a table of its own that retention leaves alone."""
+    out = run_dir(spark, "rollup_expiring_readings")
+    _, end = LC.chunk_bounds(None, F.unix_seconds("time"))
+    expiring = table(spark, tables_dir, "served_readings").filter(LC.expired(F.lit(None).cast("int"), end, as_of))
+    LC.hourly_summary(expiring).write.parquet(f"{out}/hourly_readings")
+    return spark.read.parquet(f"{out}/hourly_readings")
+
+
+def refresh_served_totals(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
+    """Serving totals with the lake's present values, last write winning.
+
+    Open periods grow until they close; this replaces what serving holds of them.
+    Lake rows in chunks that retention drops are left out; serving rows that the
+    lake lacks stay.  Returns the refreshed table.
+    """
+    out = run_dir(spark, "refresh_served_totals")
+    schema, granularity = serving_schema(totals_schema()), F.col("granularity")
+    rows = with_time(keyed(table(spark, tables_dir, "lake_totals"), TOTALS_KEY).filter(granularity.isin(2, 3, 4)).dropDuplicates(TOTALS_KEY))
+    _, end = LC.chunk_bounds(granularity, F.unix_seconds("time"))
+    served = table(spark, tables_dir, "served_totals").select(*schema.names)
+    refreshed = upsert(served, rows.filter(~LC.expired(granularity, end, as_of)), TOTALS_KEY)
+    TB.write_table(refreshed, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
+    return TB.read_table(spark, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)

@@ -39,6 +39,9 @@ QUERIES = {
     "apply_retention": serving.apply_retention,
     "compact_cold_chunks": serving.compact_cold_chunks,
     "served_totals_drift": serving.served_totals_drift,
+    "peer_energy_loss_monthly": analytics.peer_energy_loss_monthly,
+    "rollup_expiring_readings": serving.rollup_expiring_readings,
+    "refresh_served_totals_keys": serving.refresh_served_totals,
     "sync_readings_keys": serving.sync_readings,
     "sync_totals_keys": serving.sync_totals,
     "full_resync_readings_keys": serving.full_resync_readings,
