@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import READING_KEY, REALTIME_TOPIC, readings_schema
 from pvlake.operators import snapshots as S
-from pvlake.operators.keyed import latest_per_key
+from pvlake.operators.keyed import latest_per_key, upsert
 from pvlake.operators.inspect import newest_rows, READING_VIEW
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
@@ -116,3 +116,26 @@ def newest_readings_from_payloads(spark: SparkSession, tables_dir: str, n: int =
     classified, cat = _classified(spark, tables_dir)
     lake = load_readings_lake(spark, S.accepted_readings(classified, cat), f"{out}/lake_readings")
     return newest_rows(lake, n, READING_VIEW)
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge stored dead letters under the current catalog and load the readings that now pass.
+
+    Of several letters with one reading the latest wins.  Writes under the run
+    folder: ``readings`` (the result), ``lake_readings`` with them in place, and
+    ``dead_letters`` without those loaded, for the next run.
+    """
+    out = run_dir(spark, "dead_letter_replay")
+    cat, schema = catalog(spark, tables_dir), readings_schema()
+    judged = S.judge_dead_letters(table(spark, tables_dir, "dead_letters"), cat).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        passing = S.accepted_readings(judged, cat).withColumns({"granularity": F.lit(None).cast("int"), "source": F.lit("realtime")})
+        latest = latest_per_key(passing, READING_KEY, [F.col("seq").desc(), F.col("device_pos").desc()])
+        latest.select(*[F.col(f.name).cast(f.dataType) for f in schema]).write.parquet(f"{out}/readings")
+        S.unsettled_letters(judged).write.parquet(f"{out}/dead_letters")
+    finally:
+        judged.unpersist()
+    readings = spark.read.parquet(f"{out}/readings")
+    before = table(spark, tables_dir, "lake_readings").select(*schema.names)
+    TB.write_table(upsert(before, readings, READING_KEY), f"{out}/lake_readings", schema, TB.READINGS_PARTITIONS)
+    return readings
