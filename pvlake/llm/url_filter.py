@@ -80,8 +80,9 @@ def rejection_scores(examples: DataFrame) -> tuple[DataFrame, float]:
     million) however many texts there are, so they fit a broadcast.
     """
     tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # short texts, but each becomes a row per character: keep them dealt out
-    known = examples.repartition(tasks, "text").withColumn("kept_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
+    # Short texts, but each becomes a row per character: keep them dealt out.  By the
+    # text itself Spark would take them for dealt out already and merge small partitions.
+    known = examples.repartition(tasks, F.xxhash64("text")).withColumn("kept_out", F.pmod(F.xxhash64("text"), F.lit(5)) == 0)
     learned = F.when(~F.col("kept_out"), F.col("rejected"))
     counts = (known.select(learned.alias("rejected"), F.explode(_grams(F.col("text"))).alias("gram")).groupBy("gram")
               .agg(F.count(F.when(F.col("rejected"), 1)).alias("bad"), F.count(F.when(~F.col("rejected"), 1)).alias("good")))
