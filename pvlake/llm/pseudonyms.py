@@ -105,10 +105,10 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates from 1900 to 2099, which are 17 times 4297 days; what is no date stays."""
+    """Dates from 1900 to 2099, which are 17 times 4297 days; null for what is no date."""
     first = F.lit("1900-01-01").cast("date")
     day = F.date_diff(value.try_cast("date"), first)
-    return F.coalesce(F.date_add(first, permuted_number(day, 17, 4297, key, "date").cast("int")).cast("string"), value)
+    return F.date_add(first, permuted_number(day, 17, 4297, key, "date").cast("int")).cast("string")
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -119,37 +119,40 @@ def _phone(value: Column, key: str) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """A number that passes the Luhn check gets one that does; one that fails, one that fails by as much."""
+    """A number that passes the Luhn check gets another that does; null for one that fails, which is no card's."""
     def of_digits(digits: Column) -> Column:
         body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-        off = F.substr(digits, F.length(digits)).cast("int") - _check_digit(body)
-        return _with(permuted_string(body, "0123456789", key, "card"), lambda new: F.concat(new, F.pmod(_check_digit(new) + off, F.lit(10)).cast("string")))
+        new = _with(permuted_string(body, "0123456789", key, "card"), lambda new: F.concat(new, _check_digit(new).cast("string")))
+        return F.when(F.substr(digits, F.length(digits)).cast("int") == _check_digit(body), _refilled(value, "[^0-9]", new))
 
-    return _refilled(value, "[^0-9]", _with(F.regexp_replace(value, "[^0-9]", ""), of_digits))
+    return _with(F.regexp_replace(value, "[^0-9]", ""), of_digits)
 
 
 _MAPS = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one value that has one of the forms in ``PATTERNS``."""
+    """The pseudonym of one value that has one of the forms in ``PATTERNS``; null if it fails the check of its form."""
     chosen = None
     for kind, pattern in PATTERNS.items():
         condition = value.rlike(f"^(?:{pattern})$")
         chosen = F.when(condition, _MAPS[kind](value, key)) if chosen is None else chosen.when(condition, _MAPS[kind](value, key))
-    return chosen.otherwise(value)
+    return chosen
 
 
 def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each document's text with personal data replaced by pseudonyms.
 
     One row per input row: the id, the text, and ``n_replaced``, how many values
-    were found in it.  Other columns are ignored, whatever their names.  Texts
-    without such values stay as they are; null stays null.
+    were replaced in it.  Other columns are ignored, whatever their names.  What
+    has the form of such a value but fails its check stays as it is and is not
+    counted; so do texts without such values.  Null stays null.
     """
     text = F.col("text")
     found = F.when(text.rlike(r"@|\d[\d .()-]{5}"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     values = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
-    around = F.split(text, ANY, -1)
-    joined = F.array_join(F.zip_with(around, F.transform("found", lambda v: pseudonym(v, key)), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    return values.select(F.col("id").alias(id_col), F.when(F.size("found") > 0, joined).otherwise(text).alias(text_col), F.size("found").cast("long").alias("n_replaced"))
+    checked = F.transform("found", lambda v: _with(pseudonym(v, key), lambda p: F.struct(F.coalesce(p, v).alias("text"), p.isNotNull().alias("new"))))
+    values = values.withColumn("checked", checked)
+    n = F.size(F.filter("checked", lambda c: c["new"]))
+    joined = F.array_join(F.zip_with(F.split(text, ANY, -1), "checked", lambda gap, c: F.concat(gap, F.coalesce(c["text"], F.lit("")))), "")
+    return values.select(F.col("id").alias(id_col), F.when(n > 0, joined).otherwise(text).alias(text_col), n.cast("long").alias("n_replaced"))
