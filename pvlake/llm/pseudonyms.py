@@ -16,15 +16,34 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_DAY, _MONTH, _YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+_IBAN = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 #: Forms of personal data, looked for in this order at each place.  Digits may not go on at either side.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])",
+    "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
+            rf"|(?<![\d/])(?<!\d\.)(?:{_YEAR}(?:\.{_MONTH}\.|/{_MONTH}/){_DAY}|(?:{_DAY}\.{_DAY}\.|{_DAY}/{_DAY}/){_YEAR})(?![\d/]|\.\d)",
     "phone": r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
+    "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{_IBAN})(?![A-Za-z0-9])",
+    "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
+    "card": r"(?<![\d-])(?:\d{4}(?:[ -]\d{4}){3}[ -]\d{3,4}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\d)",
+    # North American numbers: neither area nor exchange begins with 0 or 1 or ends in 11
+    "area_phone": r"(?<![\d+-])(?<!\d\.)(?:1[ .-])?(?:\((?!.11)[2-9]\d\d\)[ .-]?|(?!.11)[2-9]\d\d[ .-])(?!.11)[2-9]\d\d[ .-]\d{4}(?![\d-]|\.\d)",
+    # elsewhere: 9 to 12 digits from a 0 on, 10 or 11 if nothing parts them
+    "trunk_phone": r"(?<![\d+-])(?<!\d[./,])(?<!ISBN.{0,6})(?!\d{9}(?!\d)|\d{12})\(?0[1-9](?:(?:[ ./-]|\)[ ]?)?\d){7,10}(?<=\d\d)(?![\d-]|[.,/]\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: What every text with such a value has somewhere; quicker to look for.
+HINT = r"@|\d[\d ./()-]{5}|[A-Z]{2}\d\d ?[A-Z0-9]{4}"
+_LETTERS, _DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Steps in which a date surely comes to another of its kind.
+DATE_STEPS = 100
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,10 +124,40 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Dates from 1900 to 2099, which are 17 times 4297 days; null for what is no date."""
+    """Dates from 1900 to 2099, which are 17 times 4297 days; null for what is no date.
+
+    Order, marks and leading zeros stay.  With the year last, a number above 12 is
+    the day; if there is none, the day comes first before dots and second before
+    slashes.  Days above 12 get days above 12 and others others, so that the new
+    date is read in the same order and no two dates become one.
+    """
     first = F.lit("1900-01-01").cast("date")
-    day = F.date_diff(value.try_cast("date"), first)
-    return F.date_add(first, permuted_number(day, 17, 4297, key, "date").cast("int")).cast("string")
+
+    def permuted(day: Column) -> Column:
+        def late(n: Column) -> Column:
+            return F.day(F.date_add(first, n.cast("int"))) > 12
+
+        def step(s: Column, _: Column) -> Column:
+            new = _with(permuted_number(s["n"], 17, 4297, key, "date"), lambda n: F.struct(n.alias("n"), (late(n) == late(day)).alias("done")))
+            return F.when(s["done"], s).otherwise(new)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(DATE_STEPS)), F.struct(day.cast("long").alias("n"), F.lit(False).alias("done")), step, lambda s: s["n"])
+
+    def of_parts(p: Column) -> Column:
+        mark, year_first = F.regexp_extract(value, "[./-]", 0), F.length(p[0]) == 4
+        day_first = ~year_first & ((p[0].cast("int") > 12) | (p[1].cast("int") <= 12) & (mark == "."))
+        year, month = F.when(year_first, p[0]).otherwise(p[2]), F.when(day_first | year_first, p[1]).otherwise(p[0])
+        day = F.when(year_first, p[2]).when(day_first, p[0]).otherwise(p[1])
+        short = F.length(value) < 10
+
+        def written(d: Column) -> Column:
+            y, m, n = F.year(d).cast("string"), *[F.when(short, x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0")) for x in (F.month(d), F.day(d))]
+            return F.when(year_first, F.concat(y, mark, m, mark, n)).when(day_first, F.concat(n, mark, m, mark, y)).otherwise(F.concat(m, mark, n, mark, y))
+
+        number = F.date_diff(F.concat_ws("-", year, month, day).try_cast("date"), first)
+        return _with(number, lambda n: F.when(n.isNotNull(), _with(F.date_add(first, permuted(n).cast("int")), written)))
+
+    return _with(F.split(value, "[./-]"), of_parts)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -118,17 +167,89 @@ def _phone(value: Column, key: str) -> Column:
     return F.concat(code, _refilled(rest, "[^0-9]", permuted_string(F.regexp_replace(rest, "[^0-9]", ""), "0123456789", key, "phone")))
 
 
+def _area_phone(value: Column, key: str) -> Column:
+    """Area, exchange and line change within the numbers that there can be; a leading 1 stays."""
+    def code(digits: Column) -> Column:  # from 200 to 999 without those that end in 11
+        n = digits.cast("int") - 200
+        return F.floor(n / 100) * 99 + n % 100 - F.when(n % 100 > 11, 1).otherwise(0)
+
+    def of_code(n: Column) -> Column:
+        return (200 + F.floor(n / 99) * 100 + n % 99 + F.when(n % 99 >= 11, 1).otherwise(0)).cast("string")
+
+    def written(n: Column) -> Column:
+        return F.concat(of_code(F.floor(n / 10000 / 792)), of_code(F.floor(n / 10000) % 792), F.lpad((n % 10000).cast("string"), 4, "0"))
+
+    start = F.regexp_extract(value, r"^(1[ .-])?", 0)
+    rest = F.substr(value, F.length(start) + 1)
+    number = _with(F.regexp_replace(rest, "[^0-9]", ""), lambda d: (
+        (code(F.substring(d, 1, 3)) * 792 + code(F.substring(d, 4, 3))) * 10000 + F.substring(d, 7, 4).cast("int")).cast("long"))
+    return F.concat(start, _refilled(rest, "[^0-9]", _with(permuted_number(number, 792 * 792, 10000, key, "area_phone"), written)))
+
+
+def _trunk_phone(value: Column, key: str) -> Column:
+    """The leading 0 and the digit after it stay."""
+    start = F.regexp_extract(value, r"^\(?0\d", 0)
+    rest = F.substr(value, F.length(start) + 1)
+    return F.concat(start, _refilled(rest, "[^0-9]", permuted_string(F.regexp_replace(rest, "[^0-9]", ""), _DIGITS, key, "trunk_phone")))
+
+
+def _ssn(value: Column, key: str) -> Column:
+    """Areas from 001 to 899 without 666, groups from 01, serial numbers from 0001."""
+    area, group, serial = (F.substring(value, at, n).cast("long") for at, n in ((1, 3), (5, 2), (8, 4)))
+    number = ((area - F.when(area > 666, 2).otherwise(1)) * 99 + group - 1) * 9999 + serial - 1
+
+    def written(n: Column) -> Column:
+        k = F.floor(n / 9999 / 99)
+        parts = (k + F.when(k >= 665, 2).otherwise(1), 3), (F.floor(n / 9999) % 99 + 1, 2), (n % 9999 + 1, 4)
+        return F.concat_ws("-", *[F.lpad(x.cast("string"), size, "0") for x, size in parts])
+
+    return _with(permuted_number(number, 898 * 99, 9999, key, "ssn"), written)
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The country stays, letters become letters and digits digits, the check digits follow; null if they are wrong."""
+    def check(country: Column, account: Column) -> Column:
+        def add(rest: Column, c: Column) -> Column:
+            letter = F.instr(F.lit(_LETTERS), c)
+            return F.when(letter > 0, rest * 100 + letter + 9).otherwise(rest * 10 + F.instr(F.lit(_DIGITS), c) - 1) % 97
+
+        rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), add)
+        return F.lpad((98 - rest).cast("string"), 2, "0")
+
+    def changed(account: Column) -> Column:
+        letters = _refilled(account, "[^A-Z]", permuted_string(F.regexp_replace(account, "[^A-Z]", ""), _LETTERS, key, "iban letters"))
+        return _with(letters, lambda a: _refilled(a, "[^0-9]", permuted_string(F.regexp_replace(a, "[^0-9]", ""), _DIGITS, key, "iban digits")))
+
+    def of_whole(whole: Column) -> Column:
+        country, account = F.substring(whole, 1, 2), F.substr(whole, F.lit(5))
+        new = _with(changed(account), lambda a: F.concat(country, check(country, a), a))
+        return F.when(F.substring(whole, 3, 2) == check(country, account), _refilled(value, " ", new))
+
+    return _with(F.replace(value, F.lit(" "), F.lit("")), of_whole)
+
+
 def _card(value: Column, key: str) -> Column:
-    """A number that passes the Luhn check gets another that does; null for one that fails, which is no card's."""
-    def of_digits(digits: Column) -> Column:
-        body = F.substr(digits, F.lit(1), F.length(digits) - 1)
-        new = _with(permuted_string(body, "0123456789", key, "card"), lambda new: F.concat(new, _check_digit(new).cast("string")))
-        return F.when(F.substr(digits, F.length(digits)).cast("int") == _check_digit(body), _refilled(value, "[^0-9]", new))
+    """A number that passes the Luhn check gets another that does; null for one that fails, which is no card's.
+
+    Of five groups, the first four or the last four may be the card's.
+    """
+    def of_number(number: Column) -> Column:
+        def of_digits(digits: Column) -> Column:
+            body = F.substr(digits, F.lit(1), F.length(digits) - 1)
+            new = _with(permuted_string(body, _DIGITS, key, "card"), lambda new: F.concat(new, _check_digit(new).cast("string")))
+            return F.when((F.length(digits) <= 19) & (F.substr(digits, F.length(digits)).cast("int") == _check_digit(body)), _refilled(number, "[^0-9]", new))
+
+        return _with(F.regexp_replace(number, "[^0-9]", ""), of_digits)
+
+    def of_part(at: Column) -> Column:
+        return F.concat(F.substr(value, F.lit(1), at), of_number(F.substr(value, at + 1, F.lit(19))), F.substr(value, at + 20))
 
-    return _with(F.regexp_replace(value, "[^0-9]", ""), of_digits)
+    five = F.length(value) > 19
+    return F.coalesce(of_number(value), F.when(five, of_part(F.lit(0))), F.when(F.length(value) == 24, of_part(F.lit(5))))
 
 
-_MAPS = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "card": _card}
+_MAPS = {"email": _email, "ip": _ip, "date": _date, "phone": _phone, "iban": _iban, "ssn": _ssn, "card": _card, "area_phone": _area_phone,
+         "trunk_phone": _trunk_phone}
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -149,7 +270,7 @@ def pseudonymised(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: s
     counted; so do texts without such values.  Null stays null.
     """
     text = F.col("text")
-    found = F.when(text.rlike(r"@|\d[\d .()-]{5}"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    found = F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     values = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("found", F.coalesce(found, F.array().cast("array<string>")))
     checked = F.transform("found", lambda v: _with(pseudonym(v, key), lambda p: F.struct(F.coalesce(p, v).alias("text"), p.isNotNull().alias("new"))))
     values = values.withColumn("checked", checked)
