@@ -9,6 +9,7 @@ The region they lie in is the page's main text.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -24,8 +25,10 @@ BLOCKS = frozenset(
     "tbody td tfoot th thead tr ul".split())
 #: Elements whose contents are no text of the page.
 HIDDEN = frozenset("head script style noscript template title iframe object svg canvas audio video select datalist math".split())
-#: Elements that hold what surrounds an article.
+#: Elements that hold what surrounds an article, unless they hold the article itself.
 SURROUNDINGS = frozenset("nav footer aside form button dialog menu search".split())
+#: Elements to look at even without attributes.
+MARKED = HIDDEN | SURROUNDINGS | {"header"}
 #: The same by ``role``.
 ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
 #: The same by a word of ``class`` or ``id``.
@@ -34,6 +37,10 @@ NAMES = frozenset(
     "notices popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead topbar toolbar share sharing "
     "social related recommended comment comments disqus reply replies respond newsletter subscribe signup login search pagination pager "
     "widget widgets copyright".split())
+#: Names of what readers wrote, which may be longer than the article.
+DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
+#: Share of a page's text from which a discussion is all there is to the page.
+ALL = 0.8
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
@@ -45,16 +52,20 @@ SMOOTHING = 1.0
 
 
 class _Line:
-    """One block of a page: its text, the tags among it, and the content elements around it."""
+    """One block of a page: its text, the tags among it, and the content elements around it.
 
-    __slots__ = ("holders", "linked", "parts", "tags")
+    Each part of the text comes with the elements around it that look like an
+    article's surroundings, and whether it is in a link.
+    """
+
+    __slots__ = ("holders", "parts", "tags")
 
     def __init__(self, holders: tuple[int, ...]) -> None:
-        self.holders, self.parts, self.tags, self.linked = holders, [], 1, 0
+        self.holders, self.parts, self.tags = holders, [], 1
 
 
 class _Reader(HTMLParser):
-    """Turns parser events into lines, leaving out hidden elements and an article's surroundings."""
+    """Turns parser events into lines, leaving out hidden elements and marking what looks like an article's surroundings."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -62,7 +73,11 @@ class _Reader(HTMLParser):
         self.line = _Line(())
         self.holders: tuple[int, ...] = ()  # numbers of the article and main elements open here
         self.open: list[str] = []
-        self.out: int | None = None  # place in ``open`` of the outermost element left out
+        self.out: int | None = None  # place in ``open`` of the outermost hidden element
+        self.marks: tuple[int, ...] = ()  # numbers of the marked elements open here
+        self.places: list[int] = []  # their places in ``open``
+        self.signs: list[frozenset[str]] = []  # by number: what each was marked for
+        self.around: dict[int, tuple[int, ...]] = {}  # marked elements around each article and main element
         self.links = 0
         self.seen = 0
 
@@ -90,18 +105,19 @@ class _Reader(HTMLParser):
         else:
             self.line.holders, self.line.tags = self.holders, 1
 
-    def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in HIDDEN or tag in SURROUNDINGS or tag == "header" and not self.holders:  # an article's own header has its title
-            return True
-        if not attrs:
-            return False
-        found = dict(attrs)
-        if "hidden" in found or (found.get("aria-hidden") or "").lower() == "true":
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
-        words = f"{found.get('class') or ''} {found.get('id') or ''}".lower().replace("-", " ").replace("_", " ").split()
-        return (found.get("role") or "").lower() in ROLES or not NAMES.isdisjoint(words)
+    def _signs(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str] | None:
+        """What makes the element look like an article's surroundings; None if it is hidden."""
+        if tag in HIDDEN:
+            return None
+        signs = {tag} if tag in SURROUNDINGS or tag == "header" and not self.holders else set()  # an article's own header has its title
+        if attrs:
+            found = dict(attrs)
+            if "hidden" in found or (found.get("aria-hidden") or "").lower() == "true":
+                return None
+            if tag not in ("html", "body", "article", "main"):
+                words = f"{found.get('class') or ''} {found.get('id') or ''}".lower().replace("-", " ").replace("_", " ").split()
+                signs |= NAMES.intersection(words) | ROLES.intersection([(found.get("role") or "").lower()])
+        return frozenset(signs)
 
     def _close(self, place: int) -> None:
         """Close the open elements from this place on."""
@@ -109,6 +125,9 @@ class _Reader(HTMLParser):
             self.links -= self.open[place:].count("a")
         if self.holders and not CONTENT.isdisjoint(self.open[place:]):
             self.holders = self.holders[:sum(tag in CONTENT for tag in self.open[:place])]
+        while self.places and self.places[-1] >= place:
+            self.places.pop()
+            self.marks = self.marks[:-1]
         del self.open[place:]
         if self.out is not None and self.out >= place:
             self.out = None
@@ -120,16 +139,23 @@ class _Reader(HTMLParser):
             if tag in REPEATING and self.open and self.open[-1] == tag:
                 self._close(len(self.open) - 1)
         elif tag == "br":
-            self.line.parts.append("\n")
+            self.line.parts.append(("\n", self.marks, False))
         if tag not in VOID:
-            if self.out is None and self._left_out(tag, attrs):
-                self.out = len(self.open)
+            if self.out is None and (attrs or tag in MARKED):
+                signs = self._signs(tag, attrs)
+                if signs is None:
+                    self.out = len(self.open)
+                elif signs:
+                    self.marks = (*self.marks, len(self.signs))
+                    self.places.append(len(self.open))
+                    self.signs.append(signs)
             self.open.append(tag)
             if tag == "a":
                 self.links += 1
             elif tag in CONTENT:
                 self.seen += 1
                 self.holders = (*self.holders, self.seen)
+                self.around[self.seen] = self.marks
         if block:
             self.end_line()
 
@@ -150,9 +176,38 @@ class _Reader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.out is None:
-            self.line.parts.append(data)
-            if self.links:
-                self.line.linked += len(data)
+            self.line.parts.append((data, self.marks, self.links > 0))
+
+
+def _surroundings(reader: _Reader) -> set[int]:
+    """The marked elements that do hold an article's surroundings.
+
+    Others hold the article: an article or main element about as long as the
+    page's longest, or most of the page's running text, alone or together with
+    the others that were marked for the same.
+    """
+    if not reader.signs:
+        return set()
+    by_marks, by_holder = Counter(), Counter()
+    for line in reader.lines:
+        for data, marks, linked in line.parts:
+            if not linked and (n := len(data.strip())):
+                by_marks[marks] += n
+                for holder in line.holders:
+                    by_holder[holder] += n
+    total, longest = by_marks.total(), max(by_holder.values(), default=0)
+    inside = Counter()
+    for marks, n in by_marks.items():
+        for m in marks:
+            inside[m] += n
+    article = {m for h, n in by_holder.items() if 2 * n >= longest for m in reader.around[h]} | {m for m, n in inside.items() if 2 * n > total}
+    article = {m for m in article if DISCUSSION.isdisjoint(reader.signs[m]) or inside[m] > ALL * total}
+    by_sign = Counter()
+    for marks, n in by_marks.items():
+        for sign in set().union(*(reader.signs[m] for m in marks if m not in article)):
+            by_sign[sign] += n
+    common = {sign for sign, n in by_sign.items() if 2 * n > total} - DISCUSSION
+    return {m for m, signs in enumerate(reader.signs) if m not in article and not signs <= common}
 
 
 def _smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
@@ -180,7 +235,8 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     """The text of a page's article, its blocks in page order, one per line.
 
     White space within a block is one blank.  Menus, page headers, footers,
-    sidebars, notices, adverts, forms, scripts, styles and comments are left out.
+    sidebars, notices, adverts, forms, scripts, styles and comments are left out,
+    but not an element that looks like one of them and holds the article.
     The content lines are those whose smoothed ratio of unlinked text to tags lies
     in the upper of two clusters.  If most of their text is in an ``article`` or
     ``main`` element, the main text is all of that element; else it reaches from
@@ -193,11 +249,17 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    lines = [(line, text) for line in reader.lines if (text := " ".join("".join(line.parts).split()))]
+    dropped = _surroundings(reader)
+    lines, linked = [], []
+    for line in reader.lines:
+        parts = [p for p in line.parts if dropped.isdisjoint(p[1])] if dropped else line.parts
+        if text := " ".join("".join([p[0] for p in parts]).split()):
+            lines.append((line, text))
+            linked.append(sum(len(p[0]) for p in parts if p[2]))
     if not lines:
         return ""
     sizes = np.array([len(t) for _, t in lines], float)
-    ratios = np.array([max(0, len(t) - x.linked) / x.tags for x, t in lines])
+    ratios = np.array([max(0, len(t) - n) / x.tags for (x, t), n in zip(lines, linked)])
     smooth = _smoothed(ratios, deviation)
     chosen = smooth >= _threshold(smooth)
 
@@ -209,9 +271,9 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
         outermost = min(h for h, n in weight.items() if n == max(weight.values()))
         return "\n".join(t for line, t in lines if outermost in line.holders)
     first, last = np.flatnonzero(chosen)[[0, -1]]
-    while first and not lines[first - 1][0].linked:
+    while first and not linked[first - 1]:
         first -= 1
-    while last + 1 < len(lines) and not lines[last + 1][0].linked:
+    while last + 1 < len(lines) and not linked[last + 1]:
         last += 1
     return "\n".join(t for _, t in lines[first:last + 1])
 

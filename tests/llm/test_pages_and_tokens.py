@@ -24,6 +24,17 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     assert main_text.main_text("plain words") == "plain words"
 
 
+def test_wrappers_named_like_surroundings_keep_the_article():
+    paragraphs = [f"Paragraph {k} of the article, with enough words in it to be running text." for k in range(6)]
+    article, expected = "".join(f"<p>{p}</p>" for p in paragraphs), "\n".join(paragraphs)
+    around = "<div class=sidebar><p>About the author of these pages.</p></div><form><label>Search</label></form><footer>Someone</footer>"
+    widgets = "".join(f"<div class='elementor-widget'><p>{p}</p></div>" for p in paragraphs)
+    pages = [f"<form id=aspnetForm><nav>Menu</nav><div>{article}</div>{around}</form>", f"<div class=has-sidebar><div>{article}</div>{around}</div>",
+             f"<div class='content-sidebar-wrap'><main>{article}</main>{around}</div>", widgets + around,
+             f"<main>{article}<ol class=comment-list>" + f"<li><article>{'A long comment by a reader. ' * 9}</article>" * 3 + f"</ol></main>{around}"]
+    assert [main_text.main_text(f"<body>{p}</body>") for p in pages] == [expected] * len(pages)
+
+
 def test_urls_by_rule_and_by_characters(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re"], k=3))
