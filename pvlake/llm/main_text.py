@@ -240,7 +240,8 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     The content lines are those whose smoothed ratio of unlinked text to tags lies
     in the upper of two clusters.  If most of their text is in an ``article`` or
     ``main`` element, the main text is all of that element; else it reaches from
-    the first content line to the last, with headings just before.  A null or
+    the first content line to the last and on to both sides, up to a line that is
+    mostly links.  A null or
     empty page, or one without text, gives the empty string.
     """
     if not html:
@@ -270,10 +271,11 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     if weight and max(weight.values()) * 2 >= sizes[chosen].sum():
         outermost = min(h for h, n in weight.items() if n == max(weight.values()))
         return "\n".join(t for line, t in lines if outermost in line.holders)
+    mostly_linked = 2 * np.array(linked) > sizes
     first, last = np.flatnonzero(chosen)[[0, -1]]
-    while first and not linked[first - 1]:
+    while first and not mostly_linked[first - 1]:
         first -= 1
-    while last + 1 < len(lines) and not linked[last + 1]:
+    while last + 1 < len(lines) and not mostly_linked[last + 1]:
         last += 1
     return "\n".join(t for _, t in lines[first:last + 1])
 

@@ -35,6 +35,15 @@ def test_wrappers_named_like_surroundings_keep_the_article():
     assert [main_text.main_text(f"<body>{p}</body>") for p in pages] == [expected] * len(pages)
 
 
+def test_short_paragraphs_with_links_belong_to_the_article():
+    sizes = [200, 1400, 150, 1800, 120, 1600, 300, 180, 160, 140]
+    link = "<a href=/x>twenty letters here!</a>"
+    article = "".join(f"<p>{('word ' * (n // 5)).strip()} {link if k in (0, 8) else 'end'}</p>" for k, n in enumerate(sizes))
+    menu = "<div><a href=/>Home</a> <a href=/a>About these pages</a></div>"
+    lines = main_text.main_text(f"<body>{menu}<div class=text>{article}</div>{menu}</body>").split("\n")
+    assert len(lines) == len(sizes) and all(x.startswith("word") for x in lines)
+
+
 def test_urls_by_rule_and_by_characters(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re"], k=3))
