@@ -15,7 +15,7 @@ from pvlake.sinks.jdbc import create_table_sql
 from pvlake.sinks.tables import touched_partitions
 from pvlake.sinks.topics import publish, to_messages
 from pvlake.sources.landed import read_topic_folder
-from pvlake.streaming.jobs import _alerts
+from pvlake.streaming.jobs import TOPIC_RECORD_SCHEMA, landed_stream, last_states, state_alerts, state_changes
 
 GOOD = {"device_sn": "A", "device_type": "INVERTER", "device_state": 1, "collection_time": 1779000000, "rated_power": 5.0}
 
@@ -57,19 +57,33 @@ def test_an_upsert_reads_combinations_of_partitions(spark):
     assert grid.filter(touched_partitions(touched.limit(0), ["g", "y"])).count() == 0
 
 
-def test_alerts_follow_order_across_pieces():
-    import pandas as pd
-
-    class State:
-        exists, kept = False, None
-
-        def update(self, value):
-            self.kept = value
-
-    pieces = [pd.DataFrame({"seq": s, "collection_time": s, "device_state": v}) for s, v in (([4, 1], [2, 1]), ([3, 2], [1, 1]))]
-    state = State()
-    found = pd.concat(_alerts(("A",), iter(pieces), state))
-    assert found[["seq", "previous_state", "device_state"]].values.tolist() == [[4, 1, 2]] and state.kept == (2,)
+def test_alerts_follow_order_across_pieces(spark):
+    schema = "seq long, device_sn string, collection_time long, device_state int"
+    rows = spark.createDataFrame([(k, "A", k, v) for k, v in ((4, 2), (1, 1), (3, 1), (2, 1))], schema).repartition(2)
+    nothing = spark.createDataFrame([], "device_sn string, device_state int")
+    found = state_changes(rows, nothing).select("seq", "previous_state", "device_state").collect()
+    assert [tuple(r) for r in found] == [(4, 1, 2)] and [tuple(r) for r in last_states(rows, nothing).collect()] == [("A", 2)]
+
+
+def test_alerts_of_one_device_come_from_many_tasks(spark, tmp_path):
+    n, landing = 40, str(tmp_path / "landing")
+    states = {k: k // 3 % 2 for k in range(2 * n)}
+
+    def land_and_run(seqs):
+        rows = [(k * 50_000, "raw_data", json.dumps({**GOOD, "device_state": states[k], "collection_time": GOOD["collection_time"] + k})) for k in seqs]
+        spark.createDataFrame(rows, "seq long, topic string, value string").write.mode("append").parquet(landing)
+        state_alerts(spark, landed_stream(spark, landing, TOPIC_RECORD_SCHEMA), str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        land_and_run(range(n))
+        land_and_run(range(n, 2 * n))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    alerts = spark.read.parquet(str(tmp_path / "alerts"))
+    assert sorted((r["seq"] // 50_000, r["previous_state"], r["device_state"]) for r in alerts.collect()) == [
+        (k, states[k - 1], states[k]) for k in range(1, 2 * n) if states[k] != states[k - 1]]
+    assert len(list((tmp_path / "alerts" / "batch_id=0").glob("*.parquet"))) > 1
 
 
 def test_text_keeps_its_length_in_serving(spark):
