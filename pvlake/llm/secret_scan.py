@@ -68,6 +68,17 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
+def _left(start: int, end: int, cut: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of a span without the spans ``cut``, which are in order, in pieces of ``WINDOW`` characters or more."""
+    for a, b in cut:
+        if b > start and a < end:
+            if a - start >= WINDOW:
+                yield start, a
+            start = max(start, b)
+    if end - start >= WINDOW:
+        yield start, end
+
+
 def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str, int, int]]:
     """Findings ``(kind, start, end)`` in code points, end exclusive, by start and then kind.
 
@@ -75,7 +86,8 @@ def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str,
     characters or more, an access key id of 20 or more, or a hexadecimal run of 24
     or more.  A finding by entropy is a string without spaces whose characters are
     as random as its class of character allows somewhere, unless ``allowed``
-    matches all of it or a finding by form overlaps it.
+    matches all of it.  Findings by form are cut out of such a string first, and
+    what is left on either side is judged by itself.
     """
     if not text:
         return []
@@ -86,11 +98,14 @@ def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str,
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    by_form = sorted((a, b) for _, a, b in found)
     for m in _CANDIDATE.finditer(text):
-        a, b = m.span()
-        if ((kind := _character_class(m[0])) and not allowed.fullmatch(m[0])
-                and not any(a < y and x < b for _, x, y in found) and highest_entropy(m[0]) >= THRESHOLDS[kind]):
-            found.append(("entropy", a, b))
+        if allowed.fullmatch(m[0]):
+            continue
+        for a, b in _left(*m.span(), by_form):
+            piece = text[a:b]
+            if (kind := _character_class(piece)) and not allowed.fullmatch(piece) and highest_entropy(piece) >= THRESHOLDS[kind]:
+                found.append(("entropy", a, b))
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 
 
