@@ -47,6 +47,20 @@ def _grams(codes: np.ndarray) -> np.ndarray:
         return (both ^ (both >> np.uint64(31))) * _MIX
 
 
+def _short_keys(codes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` characters."""
+    n = max(0, len(codes) - size + 1)
+    keys = np.zeros(n, np.uint64)
+    for k in range(size):
+        keys = keys * _BASE + codes[k:k + n]
+    return keys
+
+
+def _within_word(a: int, b: int) -> bool:
+    """Whether no word ends between two characters, in scripts that put blanks between words."""
+    return all(chr(c).isalnum() and (c < 0xE00 or 0x1E00 <= c < 0x2000) for c in (a, b))
+
+
 class ItemIndex:
     """The q-grams of a bounded set of items, for looking documents up in."""
 
@@ -57,6 +71,11 @@ class ItemIndex:
         self.edits = np.minimum((EDIT_RATE * sizes).astype(np.int64), np.maximum(sizes - Q, 0) // Q)
         self.bounds = np.maximum(1, sizes - Q + 1 - Q * self.edits)
         self.longest = int((sizes + self.edits).max(initial=0))
+        self.short: dict[int, dict[bytes, list[int]]] = {}  # items without a q-gram, by length and characters
+        for k, c in enumerate(self.codes):
+            if 0 < len(c) < Q:
+                self.short.setdefault(len(c), {}).setdefault(c.tobytes(), []).append(k)
+        self.short_keys = {n: np.concatenate([_short_keys(np.frombuffer(c, "<u4"), n) for c in items]) for n, items in self.short.items()}
         grams = [_grams(c) for c in self.codes]
         keys = np.concatenate([np.zeros(0, np.uint64), *grams])
         order = np.argsort(keys, kind="stable")
@@ -84,6 +103,17 @@ class ItemIndex:
         return self.items[entry], np.repeat(at, n) - self.places[entry]
 
 
+def _short_items(codes: np.ndarray, index: ItemIndex) -> dict[int, int]:
+    """Items shorter than ``Q`` that the text contains as they are, in whole words."""
+    found = {}
+    for n, items in index.short.items():
+        for at in np.flatnonzero(np.isin(_short_keys(codes, n), index.short_keys[n])):
+            end = at + n
+            if not (at and _within_word(codes[at - 1], codes[at]) or end < len(codes) and _within_word(codes[end - 1], codes[end])):
+                found |= dict.fromkeys(items.get(codes[at:end].tobytes(), ()), 0)
+    return found
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray, low: int, high: int) -> int:
     """Fewest edits that turn the item into a passage of the text, on diagonals from ``low`` to ``high``.
 
@@ -105,7 +135,8 @@ def edit_distance(item: np.ndarray, text: np.ndarray, low: int, high: int) -> in
 
 def find_items(text: str | None, index: ItemIndex) -> dict[int, int]:
     """Items that the text contains, by their place in the index, with the fewest edits of any occurrence."""
-    codes, found = normalised(text), {}
+    codes = normalised(text)
+    found = _short_items(codes, index)
     for at in range(0, max(1, len(codes)), STRETCH):
         part = codes[at:at + STRETCH + index.longest]
         items, diagonals = index.shared(part)
@@ -154,8 +185,7 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
     ``edits``, the edits (of characters, in lower case, white space folded)
     between the item and the passage most like it.  An item counts as contained
     within ``EDIT_RATE`` edits per character.  Null texts contain nothing; items
-    shorter than ``Q`` characters are too common to tell anything and are found
-    nowhere.  Repeated documents and items are reported each.  The items are
+    shorter than ``Q`` characters are found only as they are and in whole words.  Repeated documents and items are reported each.  The items are
     indexed ``index_chars`` characters at a time, so any number of them fits.
     """
     found = [docs.select(F.col(id_col).alias("id"), F.explode(_items_in(F.col(text_col), index, docs.sparkSession)).alias("of"))
