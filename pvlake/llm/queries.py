@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pvlake.llm import (decontamination, main_text, mixing, pseudonyms, quality_model, quality_rules, secret_scan, simhash,
+from pvlake.llm import (chat_format, decontamination, lexical_search, main_text, mixing, pseudonyms, quality_model, quality_rules, secret_scan, simhash,
                         token_counts, url_filter)
 from pvlake.llm.tables import table
 
@@ -94,3 +100,44 @@ def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> Dat
     it the pseudonyms are those of the empty key, which anyone can undo.
     """
     return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), spark.conf.get("pvlake.pseudonym.key", ""))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    return lexical_search.ranked_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), k=20)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What a reader gets back from each formatted conversation: its turns, and what a model learns from it.
+
+    ``turns_sha256`` covers role and text of every turn, each ended by a line break,
+    ``loss_sha256`` all text that a model learns, without a separator.
+    """
+    text = chat_format.formatted(turns)
+    plain = chat_format.escaping()[1]
+    id_field = text.select("conv_id").limit(0).toArrow().schema.field("conv_id")
+    counts = ("n_turns", "loss_chars", "formatted_chars")
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, parts in groupby(rows, key=itemgetter("conv_id")):  # the parts of a conversation follow each other
+            said, learned = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss = length = 0
+            for part in parts:
+                for role, words in chat_format.read_turns(part["text"]):
+                    said.update(f"{role}\n{words}\n".encode())
+                    n_turns += 1
+                for span in part["learned"]:
+                    words = plain(part["text"][span["start"]:span["end"]])
+                    learned.update(words.encode())
+                    loss += len(words)
+                length += len(part["text"])
+            found.append((conv_id, n_turns, loss, length, said.hexdigest(), learned.hexdigest()))
+        types = [id_field.type, pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()]
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), types)],
+                                             names=["conv_id", *counts, "turns_sha256", "loss_sha256"])
+
+    schema = f"conv_id {text.schema['conv_id'].dataType.simpleString()}, {', '.join(f'{c} long' for c in counts)}, turns_sha256 string, loss_sha256 string"
+    return text.mapInArrow(of_partition, schema).select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
