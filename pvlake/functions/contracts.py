@@ -8,6 +8,8 @@ inside the JVM with no Python UDF.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,33 @@ WRONG_TYPE = "wrong_type"
 MALFORMED_JSON = "malformed_json"
 
 
+# Stands behind each text while it is parsed; drawn for each run, so no text can hold it.
+_END = uuid.uuid4().hex
+
+
+def _with_end(text: Column) -> Column:
+    """The text as the first of two elements of an array, parsed; the mark is the second.
+
+    The parser stops after the first value.  If anything but white space follows
+    the value, or a bracket ends the array early, the mark is not the second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _ended(parsed: Column) -> Column:
+    return F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == _END, F.lit(False))
+
+
+def one_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else."""
+    return _ended(_with_end(text))
+
+
 def parse(body) -> Column:
-    """Parse text into a variant; null when it is not valid JSON."""
-    return F.try_parse_json(F.col(body) if isinstance(body, str) else body)
+    """Parse text into a variant; null when it is not one JSON value and nothing else."""
+    text = F.col(body) if isinstance(body, str) else body
+    first = F.transform(F.array(_with_end(text)), lambda p: F.when(_ended(p), F.try_variant_get(p, "$[0]", "variant")))
+    return first[0]
 
 
 def as_object(v: Column) -> Column:

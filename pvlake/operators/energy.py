@@ -9,7 +9,7 @@ shuffles it otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlake.catalog import READING_KEY
@@ -44,6 +44,43 @@ def device_daily_energy(lake: DataFrame, fleet: DataFrame) -> DataFrame:
     )
 
 
+def lifetime_production_series(lake: DataFrame) -> DataFrame:
+    """Each device's lifetime production, unbroken across replaced meters and zero readings.
+
+    A new meter starts where the counter falls below half of the reading before;
+    smaller falls are corrections.  The series is the greatest counter so far on the
+    meter, plus the greatest of each earlier meter.
+
+    Readings are only ordered within a device's UTC day.  What a day adds to the
+    series depends on earlier days through few values: the meters before it and the
+    greatest counter of each.  Those come from a table of one row per device, day
+    and meter, so a busy device is spread over as many tasks as it has days.
+    """
+    day, counter = utc_date("collection_time"), F.col("counter_kwh")
+    rows = valid(lake).filter(F.col(COUNTER) > 0).groupBy(*READING_KEY).agg(F.max(COUNTER).alias("counter_kwh"))
+    rows = with_previous(rows, "device_sn", "collection_time", ["counter_kwh"]).withColumn("day", day)
+    replaced = F.coalesce(counter < F.col("prev_counter_kwh") / 2, F.lit(False)).cast("int")
+    so_far = Window.partitionBy("device_sn", "day").orderBy("collection_time")
+    rows = rows.withColumn("nth", F.sum(replaced).over(so_far)).select("device_sn", "day", "nth", "collection_time", "counter_kwh")
+
+    days = rows.groupBy("device_sn", "day", "nth").agg(F.max(counter).alias("greatest"))
+    # A day's first part goes on with the meter of the day before, unless a new meter starts the day.
+    by_day = Window.partitionBy("device_sn").orderBy("day")
+    new_meters = days.groupBy("device_sn", "day").agg(F.max("nth").alias("new")).select(
+        "device_sn", "day", (F.sum("new").over(by_day) - F.col("new") + 1).alias("first_meter"))
+    days = days.join(new_meters, ["device_sn", "day"]).withColumn("meter", (F.col("first_meter") + F.col("nth")).cast("int"))
+    meters = days.groupBy("device_sn", "meter").agg(F.max("greatest").alias("total"))
+    by_meter = Window.partitionBy("device_sn").orderBy("meter").rowsBetween(Window.unboundedPreceding, -1)
+    meters = meters.select("device_sn", "meter", F.coalesce(F.sum("total").over(by_meter), F.lit(0.0)).alias("earlier_meters"))
+    before = Window.partitionBy("device_sn", "meter").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("earlier_days", F.max("greatest").over(before)).join(meters, ["device_sn", "meter"])
+
+    within = Window.partitionBy("device_sn", "day", "nth").orderBy("collection_time")
+    greatest = F.greatest(F.max(counter).over(within), F.col("earlier_days"))
+    return rows.join(days, ["device_sn", "day", "nth"]).select(
+        "device_sn", "collection_time", "counter_kwh", "meter", (greatest + F.col("earlier_meters")).alias("lifetime_kwh"))
+
+
 def peak_power_per_day(lake: DataFrame) -> DataFrame:
     """Peak AC output per device and UTC day, and the first time it occurred."""
     rows = valid(lake).filter(F.col(POWER).isNotNull())

@@ -41,14 +41,8 @@ def _whole(f: Column) -> Column:
 
 
 def _one_object(text: Column) -> Column:
-    """Whether the text is one JSON object and nothing else.
-
-    The parser stops after the first value; as the only element of an array, a
-    value with anything behind it is malformed or has a second element.
-    """
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = parsed.isNotNull() & F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.coalesce(text.rlike(r"^\s*\{") & alone, F.lit(False))
+    """Whether the text is one JSON object and nothing else."""
+    return F.coalesce(text.rlike(r"^\s*\{") & C.one_value(text), F.lit(False))
 
 
 _STRICT = {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}

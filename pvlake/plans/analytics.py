@@ -80,6 +80,11 @@ def counter_resets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.counter_resets(_lake(spark, tables_dir))
 
 
+def lifetime_production_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An unbroken lifetime production series per device."""
+    return E.lifetime_production_series(_lake(spark, tables_dir))
+
+
 def device_state_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.device_state_episodes(_lake(spark, tables_dir))
 

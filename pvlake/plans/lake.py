@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
-from pvlake.operators.keyed import insert_new_keys, latest_per_key, mark_value, revisions, rows_to_sync, upsert, with_time
+from pvlake.operators.keyed import insert_new_keys, keyed, latest_per_key, mark_value, revisions, rows_to_sync, upsert, with_time
 from pvlake.plans.common import catalog, run_dir, table
+from pvlake.sinks import live_tables as LT
 from pvlake.sinks import tables as TB
 
 READING_TOPICS = ("raw_data", "h1_data")
@@ -185,3 +186,19 @@ def period_total_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each period total sent on the period topics, and when it was valid."""
     decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals").filter(F.col("reason").isNull())
     return revisions(decoded, TOTALS_KEY, catalog(spark, tables_dir).period_columns)
+
+
+def migrate_lake_format(spark: SparkSession, tables_dir: str, provider: str = "orc", options: dict[str, str] | None = None) -> DataFrame:
+    """Move the readings lake into a new keyed table of the format ``provider`` and return it.
+
+    ``options`` are the format's own.  The new table has one row per key and is
+    partitioned by day, ready for ``live_tables.merge_rows``; rows without a key go to
+    the table ``quarantine`` beside it.  The old lake is only read.
+    """
+    database = LT.new_database(spark, "migrate_lake_format")
+    columns = readings_schema().names
+    lake = table(spark, tables_dir, "lake_readings").select(*columns)
+    one_per_key = TB.with_partitions(keyed(lake, READING_KEY).dropDuplicates(READING_KEY), TB.READINGS_PARTITIONS)
+    LT.create(one_per_key, f"{database}.lake_readings", list(TB.READINGS_PARTITIONS), provider, options)
+    LT.create(lake.filter("device_sn is null or collection_time is null"), f"{database}.quarantine", [], provider, options)
+    return spark.table(f"{database}.lake_readings").select(*columns)

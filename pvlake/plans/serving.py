@@ -14,12 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
+from pvlake.functions.time import SECONDS_PER_DAY, date_to_epoch
 from pvlake.operators import lifecycle as LC
 from pvlake.operators.keyed import high_water_mark, insert_if_absent, keyed, mark_value, rows_to_sync, upsert, with_time
 from pvlake.plans.common import run_dir, table
 from pvlake.plans.lake import SERVING_READINGS_PARTS, SERVING_TOTALS_PARTS, append_serving
+from pvlake.sinks import live_tables as LT
 from pvlake.sinks import tables as TB
 
+READINGS, TOTALS = "served_readings", "served_totals"
+
 
 def _appended(spark: SparkSession, rows: DataFrame, path: str, lake_schema, parts: dict) -> DataFrame:
     """Append ``rows`` to the serving table at ``path`` and return what was appended."""
@@ -105,48 +109,103 @@ def serving_time_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LC.chunk_counts(readings).unionByName(LC.chunk_counts(totals))
 
 
-def apply_retention(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
-    """Mark chunks ``keep`` or ``drop``; the serving tables keep only rows of kept chunks.
+def deploy_serving(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Create the serving tables in a database of their own, partitioned by chunk; returns the database.
 
-    Each table is stored partitioned by chunk, so expiring is dropping whole
-    partitions and kept partitions are never rewritten.  Starting from a
-    snapshot, the run writes the kept chunks once, as partitions.
+    Files are sorted by key and carry Bloom filters on the serial, so reading one
+    device reads few pages.
     """
-    out = run_dir(spark, "apply_retention")
-    actions = serving_time_chunks(spark, tables_dir).transform(lambda c: LC.retention_actions(c, as_of))
-    for name, lake_schema, parts, totals in (
-        ("served_readings", readings_schema(), SERVING_READINGS_PARTS, False),
-        ("served_totals", totals_schema(), SERVING_TOTALS_PARTS, True),
-    ):
-        rows = table(spark, tables_dir, name)
-        start, end = LC.chunk_bounds(F.col("granularity") if totals else None, F.unix_seconds("time"))
-        gran = F.col("granularity") if totals else F.lit(None).cast("int")
-        kept = rows.filter(~LC.expired(gran, end, as_of))
-        TB.write_table(kept, f"{out}/{name}", serving_schema(lake_schema), parts)
+    database = LT.new_database(spark, job)
+    for name, parts, key in ((READINGS, SERVING_READINGS_PARTS, READING_KEY), (TOTALS, SERVING_TOTALS_PARTS, TOTALS_KEY)):
+        rows = TB.with_partitions(table(spark, tables_dir, name), parts)
+        LT.create(rows, f"{database}.{name}", list(parts), options=LT.lookup_options("device_sn"), sort_by=key)
+    return database
+
+
+def stored_chunks(spark: SparkSession, name: str) -> DataFrame:
+    """The chunks that a deployed serving table has partitions for: its partition columns, ``granularity`` and ``chunk_end``."""
+    found = LT.partitions(spark, name)
+    granularity = F.col("granularity") if "granularity" in found.columns else None
+    _, end = LC.chunk_bounds(granularity, date_to_epoch(F.col("chunk_start")))
+    return found.withColumns({"chunk_end": F.timestamp_seconds(end),
+                              "granularity": F.lit(None).cast("int") if granularity is None else granularity})
+
+
+def expire_chunks(spark: SparkSession, name: str, as_of: datetime = LC.DEFAULT_AS_OF) -> int:
+    """Drop the expired chunks of a deployed serving table; returns how many.
+
+    Whole partitions go, found in the catalog: no row is read, no kept file touched.
+    """
+    expired = LC.retention_actions(stored_chunks(spark, name), as_of).filter("action = 'drop'")
+    return LT.drop_partitions(spark, name, expired.select(*LT.partitions(spark, name).columns))
+
+
+def compact_chunks(spark: SparkSession, name: str, key: list[str], as_of: datetime = LC.DEFAULT_AS_OF) -> None:
+    """Rewrite the cold chunks of a deployed serving table in place: few files, sorted by key, strongly compressed."""
+    parts = LT.partitions(spark, name).columns
+    cold = LC.cold_chunks(stored_chunks(spark, name), as_of).select(*parts)
+    rows = spark.table(name).filter(TB.touched_partitions(cold, parts))
+    LT.replace_partitions(rows.hint("rebalance", *parts).sortWithinPartitions(*parts, *key), name)
+
+
+def apply_retention(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
+    """Mark chunks ``keep`` or ``drop`` and delete the dropped ones from the deployed serving tables."""
+    actions = LC.retention_actions(serving_time_chunks(spark, tables_dir), as_of)
+    database = deploy_serving(spark, tables_dir, "apply_retention")
+    for name in (READINGS, TOTALS):
+        expire_chunks(spark, f"{database}.{name}", as_of)
     return actions
 
 
 def compact_cold_chunks(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
-    """List kept chunks old enough to compress and rewrite them sorted by key, zstd-coded.
+    """List kept chunks old enough to compress and rewrite them in the deployed serving tables, after retention."""
+    cold = LC.cold_chunks(serving_time_chunks(spark, tables_dir), as_of)
+    database = deploy_serving(spark, tables_dir, "compact_cold_chunks")
+    for name, key in ((READINGS, READING_KEY), (TOTALS, TOTALS_KEY)):
+        expire_chunks(spark, f"{database}.{name}", as_of)
+        compact_chunks(spark, f"{database}.{name}", key, as_of)
+    return cold
+
+
+def _day_digests(rows: DataFrame, side: str) -> DataFrame:
+    """Per day chunk, the number of rows and two digests of all their lake columns."""
+    columns = readings_schema().names
+    return rows.groupBy("chunk_start").agg(F.struct(
+        F.count("*"), F.bit_xor(F.xxhash64(*columns)), F.bit_xor(F.xxhash64(F.lit("again"), *columns))).alias(side))
+
 
-    Rows are rebalanced by chunk: adaptive execution puts a small chunk in one
-    task and one file and splits a large one over several tasks; each file is
-    sorted by key.  Rows and values are unchanged.
+def sync_changes(spark: SparkSession, lake: DataFrame, name: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
+    """Bring a deployed table of served readings up to the lake's present values.
+
+    Both sides are digested by day in one scan each, and only days whose digests
+    differ are compared row by row.  New keys are inserted, rows with any other
+    value replaced whole; expired days and rows that the lake lacks stay as they
+    are.  Of a key held twice by the lake either row is taken.  Only days with a
+    row to write are written.  Returns the written rows with their ``action``.
     """
-    out = run_dir(spark, "compact_cold_chunks")
-    chunks = serving_time_chunks(spark, tables_dir)
-    cold = LC.cold_chunks(chunks, as_of).persist()
-    readings, totals = _chunked(spark, tables_dir)
-    for name, rows, key in (("served_readings", readings, READING_KEY), ("served_totals", totals, TOTALS_KEY)):
-        sel = cold.filter(F.col("table_name") == name).select(
-            F.unix_seconds("chunk_start").alias("_chunk_start"), F.col("granularity").alias("chunk_granularity"))
-        picked = rows.join(sel, ["_chunk_start"], "left_semi") if name == "served_readings" else \
-            rows.join(sel, ["_chunk_start", "chunk_granularity"], "left_semi")
-        (picked.hint("rebalance", "_chunk_start").sortWithinPartitions("_chunk_start", *key)
-         .drop("table_name", "chunk_granularity", "_chunk_end")
-         .write.mode("overwrite").option("compression", "zstd")
-         .partitionBy("_chunk_start").parquet(f"{out}/{name}"))
-    return cold
+    columns = readings_schema().names
+    first_day = LC.readings_day_cutoff(as_of) // SECONDS_PER_DAY
+    current = keyed(lake, READING_KEY).select(*columns).filter(F.col("collection_time") >= first_day * SECONDS_PER_DAY)
+    wanted = TB.with_partitions(with_time(current), SERVING_READINGS_PARTS)
+    served = spark.table(name).filter(F.col("chunk_start") >= F.date_from_unix_date(F.lit(first_day)))
+    differing = _day_digests(wanted, "lake").join(_day_digests(served, "served"), "chunk_start", "left").filter("not lake <=> served")
+    days = TB.touched_partitions(differing, ["chunk_start"])
+
+    old = served.filter(days).select(*READING_KEY, F.struct(*columns).alias("old"))
+    rows = wanted.filter(days).dropDuplicates(READING_KEY).join(old, READING_KEY, "left")
+    action = F.when(F.col("old").isNull(), "insert").when(~F.equal_null(F.struct(*columns), F.col("old")), "replace")
+    path = f"{run_dir(spark, 'sync_changes')}/changes"
+    rows.select(action.alias("action"), *spark.table(name).columns).filter("action is not null").write.parquet(path)
+    changes = spark.read.parquet(path)
+    if not changes.isEmpty():
+        LT.merge_rows(name, changes.drop("action"), READING_KEY, ["chunk_start"])
+    return changes.select("action", "time", *columns)
+
+
+def sync_changed_readings(spark: SparkSession, tables_dir: str, as_of: datetime = LC.DEFAULT_AS_OF) -> DataFrame:
+    """Sync late and corrected lake readings into the deployed serving table, rewriting only the days that differ."""
+    database = deploy_serving(spark, tables_dir, "sync_changed_readings")
+    return sync_changes(spark, table(spark, tables_dir, "lake_readings"), f"{database}.{READINGS}", as_of)
 
 
 def device_lookup(spark: SparkSession, tables_dir: str, serial: str = "1770000042",
@@ -156,7 +215,12 @@ def device_lookup(spark: SparkSession, tables_dir: str, serial: str = "177000004
     The predicates reach the Parquet scan; on a table sorted by key they skip
     row groups by their statistics.
     """
-    rows = table(spark, tables_dir, "served_readings").filter(F.col("device_sn") == F.lit(serial))
+    return device_rows(table(spark, tables_dir, "served_readings"), serial, from_time, to_time)
+
+
+def device_rows(served: DataFrame, serial: str, from_time: datetime | None = None, to_time: datetime | None = None) -> DataFrame:
+    """The rows of one device, optionally in ``[from_time, to_time)``."""
+    rows = served.filter(F.col("device_sn") == F.lit(serial))
     if from_time is not None:
         rows = rows.filter(F.col("time") >= F.lit(from_time))
     if to_time is not None:

@@ -46,7 +46,8 @@ SERVING_READINGS_PARTITIONS = {"chunk_start": lambda: _serving_chunk(False)}
 SERVING_TOTALS_PARTITIONS = {"granularity": None, "chunk_start": lambda: _serving_chunk(True)}
 
 
-def _with_parts(df: DataFrame, parts: dict) -> DataFrame:
+def with_partitions(df: DataFrame, parts: dict) -> DataFrame:
+    """Add the partition columns that follow from a row's own columns."""
     for name, fn in parts.items():
         if fn is not None:
             df = df.withColumn(name, fn())
@@ -103,7 +104,7 @@ def _rebalanced(df: DataFrame, parts: dict) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, schema: T.StructType, parts: dict, mode: str = "overwrite") -> None:
     """Write rows (in ``schema`` order) as a partitioned table."""
-    out = _rebalanced(_with_parts(df.select(*schema.names), parts), parts)
+    out = _rebalanced(with_partitions(df.select(*schema.names), parts), parts)
     writer = out.write.mode(mode)
     if parts:
         writer = writer.partitionBy(*parts)
@@ -128,7 +129,7 @@ def touched_partitions(rows: DataFrame, part_names: list[str]) -> Column:
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.StructType,
                  parts: dict, key: list[str]) -> None:
     """Last-write-wins merge of ``source`` (one row per key) into the table at ``path``."""
-    src = _with_parts(source.select(*schema.names), parts).persist()
+    src = with_partitions(source.select(*schema.names), parts).persist()
     target = read_table(spark, path, schema, parts, keep_parts=True)
     part_names = list(parts)
     in_touched = target.filter(touched_partitions(src, part_names))

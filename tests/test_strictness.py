@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pvlake.operators import history as H
 from pvlake.operators import models
+from pvlake.operators import snapshots as S
 from pvlake.operators import topics as TP
 from pvlake.plans import history, lake
 from pvlake.sinks.jdbc import create_table_sql
@@ -20,6 +21,26 @@ from pvlake.streaming.jobs import TOPIC_RECORD_SCHEMA, landed_stream, last_state
 GOOD = {"device_sn": "A", "device_type": "INVERTER", "device_state": 1, "collection_time": 1779000000, "rated_power": 5.0}
 
 
+ENDINGS = ["]", "}", ",", "] and more", ', "x"', "null", " and more", ', {"a": 1}', '{"a": 1}', "][", '"', "] // "]
+
+
+@pytest.mark.parametrize("ending", ENDINGS)
+def test_nothing_may_follow_the_object(spark, ending):
+    snapshot = json.dumps({"code": "1", "msg": "ok", "success": False, "requestId": "r", "deviceDataList": []})
+    answer = json.dumps({"code": "1", "msg": "ok", "success": True, "requestId": "r", "deviceSn": "A", "deviceId": 1, "deviceType": "INVERTER",
+                         "granularity": 2, "dataList": []})
+    bodies = [(1, snapshot + ending), (2, snapshot + " \n")]
+    outcomes = S.classify_snapshots(spark.createDataFrame(bodies, "seq long, body string")).orderBy("seq").collect()
+    assert [r["reason"] for r in outcomes] == ["malformed_json", None]
+    answers = [(k, "A", 2, f"2026-05-0{k}", f"2026-05-0{k}", None, 200, body) for k, body in ((1, answer + ending), (2, answer + "\n"))]
+    frame = spark.createDataFrame(answers, "seq long, device_sn string, granularity int, start_label string, end_label string, chunk int, status int, body string")
+    outcomes = H.classify_history(frame.withColumn("fetched_at", F.current_timestamp())).orderBy("seq").collect()
+    assert outcomes[0]["reason"] == "malformed_json" and outcomes[1]["reason"] != "malformed_json"
+    messages = [(1, "raw_data", json.dumps(GOOD) + ending), (2, "raw_data", json.dumps(GOOD) + " ")]
+    decoded = TP.decode_messages(spark.createDataFrame(messages, "seq long, topic string, value string")).orderBy("seq").collect()
+    assert [r["reason"] for r in decoded] == ["malformed_json", None]
+
+
 @pytest.mark.parametrize(("value", "reason"), [
     (json.dumps(GOOD), None), (json.dumps(GOOD) + " and more", "malformed_json"), (json.dumps(GOOD) * 2, "malformed_json"),
     (str(GOOD), "malformed_json"), ("", "malformed_json"), (None, "malformed_json"), ("[1]", "malformed_json"), ("7", "malformed_json")])

@@ -47,7 +47,7 @@ def test_upsert_reads_only_touched_partitions(spark):
     day1, day2 = 1782864000, 1782950400
     TB.write_table(_rows(spark, [("A", day1 + 10, 1.0), ("A", day2 + 10, 2.0)]), path, schema,
                    TB.READINGS_PARTITIONS)
-    batch = TB._with_parts(_rows(spark, [("B", day2 + 20, 6.0)]), TB.READINGS_PARTITIONS)
+    batch = TB.with_partitions(_rows(spark, [("B", day2 + 20, 6.0)]), TB.READINGS_PARTITIONS)
     target = TB.read_table(spark, path, schema, TB.READINGS_PARTITIONS, keep_parts=True)
     pruned = target.filter(TB.touched_partitions(batch, list(TB.READINGS_PARTITIONS)))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
