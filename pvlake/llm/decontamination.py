@@ -27,6 +27,11 @@ STRETCH = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 _TABLE_BITS = 22
+#: Pairs of places with the same q-gram that are counted at a time.
+PAIRS = 1 << 20
+# A cell's number stands beside its item's in one whole number, moved up so that it is never negative.
+_CELL_BITS = 32
+_MIDDLE = 1 << 31
 
 
 def normalised(text: str | None) -> np.ndarray:
@@ -90,8 +95,12 @@ class ItemIndex:
     def _slot(keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
-    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Item and diagonal of every q-gram that the text shares with an item."""
+    def shared(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many q-grams the text shares with an item, by item and cell of neighbouring diagonals.
+
+        A text that repeats itself shares each of its q-grams with many places of an
+        item, so pairs of places are counted some at a time.
+        """
         grams = _grams(codes)
         at = np.flatnonzero(self.seen[self._slot(grams)])
         key = np.searchsorted(self.keys, grams[at])
@@ -99,8 +108,17 @@ class ItemIndex:
         same[same] = self.keys[key[same]] == grams[at[same]]
         at, key = at[same], key[same]
         n = self.ends[key] - self.starts[key]
-        entry = np.repeat(self.starts[key] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        return self.items[entry], np.repeat(at, n) - self.places[entry]
+        cells, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(np.cumsum(n) // PAIRS)) + 1):
+            many = n[part]
+            entry = np.repeat(self.starts[key[part]] - np.cumsum(many) + many, many) + np.arange(many.sum())
+            items, diagonals = self.items[entry], np.repeat(at[part], many) - self.places[entry]
+            found = np.unique((items << _CELL_BITS) + diagonals // (self.edits[items] + 1) + _MIDDLE, return_counts=True)
+            cells.append(found[0])
+            counts.append(found[1])
+        cells, place = np.unique(np.concatenate(cells), return_inverse=True)
+        total = np.bincount(place, np.concatenate(counts), len(cells)).astype(np.int64)
+        return cells >> _CELL_BITS, (cells & (1 << _CELL_BITS) - 1) - _MIDDLE, total
 
 
 def _short_items(codes: np.ndarray, index: ItemIndex) -> dict[int, int]:
@@ -139,14 +157,11 @@ def find_items(text: str | None, index: ItemIndex) -> dict[int, int]:
     found = _short_items(codes, index)
     for at in range(0, max(1, len(codes)), STRETCH):
         part = codes[at:at + STRETCH + index.longest]
-        items, diagonals = index.shared(part)
-        if not len(items):
-            continue
-        cells = np.stack([items, diagonals // (index.edits[items] + 1)], axis=1)
-        cells, counts = np.unique(cells, axis=0, return_counts=True)
-        follows = np.append((cells[1:, 0] == cells[:-1, 0]) & (cells[1:, 1] == cells[:-1, 1] + 1), False)
-        both = counts + np.where(follows, np.append(counts[1:], 0), 0)  # a band is a cell and the next
-        for item, cell in cells[both >= index.bounds[cells[:, 0]]]:
+        items, cells, counts = index.shared(part)
+        follows = np.append((items[1:] == items[:-1]) & (cells[1:] == cells[:-1] + 1), False)[:len(items)]
+        both = counts + np.where(follows, np.append(counts[1:], 0)[:len(items)], 0)  # a band is a cell and the next
+        enough = both >= index.bounds[items]
+        for item, cell in zip(items[enough], cells[enough]):
             step, least = index.edits[item] + 1, found.get(int(item))
             if least == 0:
                 continue

@@ -41,10 +41,18 @@ NAMES = frozenset(
 DISCUSSION = frozenset("comment comments disqus reply replies respond".split())
 #: Share of a page's text from which a discussion is all there is to the page.
 ALL = 0.8
+#: Characters beside its links from which a section of an article is running text.
+RUNNING = 200
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT = frozenset(("article", "main"))
 PLAIN = BLOCKS | frozenset("a abbr b br cite code em i mark q s small span strong sub sup time u".split())
+#: What may stand in a page's head; anything else ends the head, whose end tag may be left out.
+HEAD = frozenset("base basefont link meta noscript script style template title".split())
+#: Elements of other languages, where a slash before the bracket does end an element.
+FOREIGN = frozenset(("svg", "math"))
+#: Names of surroundings that a section of an article may have for its subject.
+SUBJECTS = frozenset("related search notice notices social sharing share recommended navigation promotion banner".split())
 #: Elements that end where the next of their kind begins.
 REPEATING = frozenset("p li dt dd option tr td th".split())
 #: Standard deviation, in lines, of the smoothing.
@@ -52,16 +60,50 @@ SMOOTHING = 1.0
 
 
 class _Line:
-    """One block of a page: its text, the tags among it, and the content elements around it.
+    """One block of a page: its text, the tags among it, and the innermost article or main element around it.
 
-    Each part of the text comes with the elements around it that look like an
-    article's surroundings, and whether it is in a link.
+    Each part of the text comes with the innermost element around it that looks
+    like an article's surroundings, and whether it is in a link.
     """
 
-    __slots__ = ("holders", "parts", "tags")
+    __slots__ = ("holder", "parts", "tags")
 
-    def __init__(self, holders: tuple[int, ...]) -> None:
-        self.holders, self.parts, self.tags = holders, [], 1
+    def __init__(self, holder: int) -> None:
+        self.holder, self.parts, self.tags = holder, [], 1
+
+
+class _Nested:
+    """Elements of one sort, numbered from 1 as they open, each with the one around it; 0 is the page."""
+
+    def __init__(self) -> None:
+        self.around = [0]
+        self.places: list[int] = []  # of those open here, among all open elements
+        self.open: list[int] = [0]
+
+    def begin(self, place: int) -> None:
+        self.around.append(self.open[-1])
+        self.open.append(len(self.around) - 1)
+        self.places.append(place)
+
+    def end(self, place: int) -> None:
+        """End those from this place on."""
+        while self.places and self.places[-1] >= place:
+            self.places.pop()
+            self.open.pop()
+
+    def summed(self, own: Counter[int]) -> list[int]:
+        """What each holds, those inside it included."""
+        sums = [own[n] for n in range(len(self.around))]
+        for n in range(len(sums) - 1, 0, -1):
+            sums[self.around[n]] += sums[n]
+        return sums
+
+    def spread(self, chosen: set[int]) -> list[bool]:
+        """Whether each is chosen or within a chosen one."""
+        inside = [0 in chosen]
+        for n in range(1, len(self.around)):
+            inside.append(n in chosen or inside[self.around[n]])
+        return inside
 
 
 class _Reader(HTMLParser):
@@ -70,16 +112,16 @@ class _Reader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.line = _Line(())
-        self.holders: tuple[int, ...] = ()  # numbers of the article and main elements open here
+        self.line = _Line(0)
         self.open: list[str] = []
+        self.count: Counter[str] = Counter()  # of the open elements
         self.out: int | None = None  # place in ``open`` of the outermost hidden element
-        self.marks: tuple[int, ...] = ()  # numbers of the marked elements open here
-        self.places: list[int] = []  # their places in ``open``
-        self.signs: list[frozenset[str]] = []  # by number: what each was marked for
-        self.around: dict[int, tuple[int, ...]] = {}  # marked elements around each article and main element
+        self.holders = _Nested()  # article and main elements
+        self.marks = _Nested()  # elements that look like surroundings
+        self.signs: list[frozenset[str]] = [frozenset()]  # by number: what each was marked for
+        self.marked_around = [0]  # by number of an article or main element: the marked one around it
+        self.held_by = [0]  # by number of a marked element: the article or main element around it
         self.links = 0
-        self.seen = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
@@ -101,15 +143,15 @@ class _Reader(HTMLParser):
     def end_line(self) -> None:
         if self.line.parts:
             self.lines.append(self.line)
-            self.line = _Line(self.holders)
+            self.line = _Line(self.holders.open[-1])
         else:
-            self.line.holders, self.line.tags = self.holders, 1
+            self.line.holder, self.line.tags = self.holders.open[-1], 1
 
     def _signs(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str] | None:
         """What makes the element look like an article's surroundings; None if it is hidden."""
         if tag in HIDDEN:
             return None
-        signs = {tag} if tag in SURROUNDINGS or tag == "header" and not self.holders else set()  # an article's own header has its title
+        signs = {tag} if tag in SURROUNDINGS or tag == "header" and not self.holders.places else set()  # an article's own header has its title
         if attrs:
             found = dict(attrs)
             if "hidden" in found or (found.get("aria-hidden") or "").lower() == "true":
@@ -121,62 +163,70 @@ class _Reader(HTMLParser):
 
     def _close(self, place: int) -> None:
         """Close the open elements from this place on."""
+        self.count.subtract(closed := self.open[place:])
         if self.links:
-            self.links -= self.open[place:].count("a")
-        if self.holders and not CONTENT.isdisjoint(self.open[place:]):
-            self.holders = self.holders[:sum(tag in CONTENT for tag in self.open[:place])]
-        while self.places and self.places[-1] >= place:
-            self.places.pop()
-            self.marks = self.marks[:-1]
+            self.links -= closed.count("a")
+        self.holders.end(place)
+        self.marks.end(place)
         del self.open[place:]
         if self.out is not None and self.out >= place:
             self.out = None
 
+    def _end_head(self) -> None:
+        """End the head if it is what hides the text here."""
+        if self.out is not None and self.out == len(self.open) - 1 and self.open[-1] == "head":
+            self._close(self.out)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.line.tags += 1
-        block = tag in BLOCKS
+        if tag not in HEAD:
+            self._end_head()
+        hidden, block = self.out is not None, tag in BLOCKS
         if block:
             if tag in REPEATING and self.open and self.open[-1] == tag:
                 self._close(len(self.open) - 1)
         elif tag == "br":
-            self.line.parts.append(("\n", self.marks, False))
+            self.line.parts.append(("\n", self.marks.open[-1], False))
         if tag not in VOID:
             if self.out is None and (attrs or tag in MARKED):
                 signs = self._signs(tag, attrs)
                 if signs is None:
                     self.out = len(self.open)
                 elif signs:
-                    self.marks = (*self.marks, len(self.signs))
-                    self.places.append(len(self.open))
+                    self.marks.begin(len(self.open))
                     self.signs.append(signs)
+                    self.held_by.append(self.holders.open[-1])
             self.open.append(tag)
+            self.count[tag] += 1
             if tag == "a":
                 self.links += 1
             elif tag in CONTENT:
-                self.seen += 1
-                self.holders = (*self.holders, self.seen)
-                self.around[self.seen] = self.marks
-        if block:
+                self.holders.begin(len(self.open) - 1)
+                self.marked_around.append(self.marks.open[-1])
+        if block and not hidden:
             self.end_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)  # HTML ignores the slash of an element that needs an end tag
+        if tag not in FOREIGN and not (self.count["svg"] or self.count["math"]):
+            self.handle_starttag(tag, attrs)  # HTML ignores the slash of an element that needs an end tag
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1
         block = tag in BLOCKS
-        for place in range(len(self.open) - 1, -1, -1):
+        for place in range(len(self.open) - 1, -1, -1) if self.count[tag] else ():
             if self.open[place] == tag:
                 self._close(place)
                 break
-            if not block and self.open[place] in BLOCKS:
+            if not block and tag not in HIDDEN and self.open[place] in BLOCKS:
                 return  # an inline element does not end across the block around it
-        if block:
+        if block and self.out is None:
             self.end_line()
 
     def handle_data(self, data: str) -> None:
+        if self.out is not None and not data.isspace():
+            self._end_head()
         if self.out is None:
-            self.line.parts.append((data, self.marks, self.links > 0))
+            self.line.parts.append((data, self.marks.open[-1], self.links > 0))
 
 
 def _surroundings(reader: _Reader) -> set[int]:
@@ -184,30 +234,42 @@ def _surroundings(reader: _Reader) -> set[int]:
 
     Others hold the article: an article or main element about as long as the
     page's longest, or most of the page's running text, alone or together with
-    the others that were marked for the same.
+    the others that were marked for the same.  A section of an article whose name
+    may be its subject is kept if it is mostly running text.
     """
-    if not reader.signs:
+    marks = reader.marks
+    if len(marks.around) == 1:
         return set()
-    by_marks, by_holder = Counter(), Counter()
+    by_mark, by_holder, linked = Counter(), Counter(), Counter()
     for line in reader.lines:
-        for data, marks, linked in line.parts:
-            if not linked and (n := len(data.strip())):
-                by_marks[marks] += n
-                for holder in line.holders:
-                    by_holder[holder] += n
-    total, longest = by_marks.total(), max(by_holder.values(), default=0)
-    inside = Counter()
-    for marks, n in by_marks.items():
-        for m in marks:
-            inside[m] += n
-    article = {m for h, n in by_holder.items() if 2 * n >= longest for m in reader.around[h]} | {m for m, n in inside.items() if 2 * n > total}
+        for data, mark, link in line.parts:
+            if n := len(data.strip()):
+                if link:
+                    linked[mark] += n
+                else:
+                    by_mark[mark] += n
+                    by_holder[line.holder] += n
+    inside, held = marks.summed(by_mark), reader.holders.summed(by_holder)
+    total, longest = inside[0], max(held[1:], default=0)
+    article = {m for m, n in enumerate(inside) if 2 * n > total}
+    for holder, n in enumerate(held):
+        mark = reader.marked_around[holder] if holder and n and 2 * n >= longest else 0
+        while mark and mark not in article:
+            article.add(mark)
+            mark = marks.around[mark]
     article = {m for m in article if DISCUSSION.isdisjoint(reader.signs[m]) or inside[m] > ALL * total}
-    by_sign = Counter()
-    for marks, n in by_marks.items():
-        for sign in set().union(*(reader.signs[m] for m in marks if m not in article)):
+    links = marks.summed(linked)
+    article |= {m for m, signs in enumerate(reader.signs) if m and reader.held_by[m] and signs <= SUBJECTS and inside[m] > max(2 * links[m], RUNNING)}
+    by_sign: Counter[str] = Counter()
+    signs_around = [frozenset()]
+    for m in range(1, len(marks.around)):
+        around = signs_around[marks.around[m]]
+        signs_around.append(around if m in article or reader.signs[m] <= around else around | reader.signs[m])
+    for mark, n in by_mark.items():
+        for sign in signs_around[mark]:
             by_sign[sign] += n
     common = {sign for sign, n in by_sign.items() if 2 * n > total} - DISCUSSION
-    return {m for m, signs in enumerate(reader.signs) if m not in article and not signs <= common}
+    return {m for m, signs in enumerate(reader.signs) if m and m not in article and not signs <= common}
 
 
 def _smoothed(ratios: np.ndarray, deviation: float) -> np.ndarray:
@@ -238,8 +300,9 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     sidebars, notices, adverts, forms, scripts, styles and comments are left out,
     but not an element that looks like one of them and holds the article.
     The content lines are those whose smoothed ratio of unlinked text to tags lies
-    in the upper of two clusters.  If most of their text is in an ``article`` or
-    ``main`` element, the main text is all of that element; else it reaches from
+    in the upper of two clusters.  If most of their text is in the longest ``article``
+    or ``main`` elements (those at least half as long as the longest), the main text
+    is all of these; else it reaches from
     the first content line to the last and on to both sides, up to a line that is
     mostly links.  A null or
     empty page, or one without text, gives the empty string.
@@ -250,10 +313,10 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    dropped = _surroundings(reader)
+    dropped = reader.marks.spread(_surroundings(reader))
     lines, linked = [], []
     for line in reader.lines:
-        parts = [p for p in line.parts if dropped.isdisjoint(p[1])] if dropped else line.parts
+        parts = [p for p in line.parts if not dropped[p[1]]]
         if text := " ".join("".join([p[0] for p in parts]).split()):
             lines.append((line, text))
             linked.append(sum(len(p[0]) for p in parts if p[2]))
@@ -264,13 +327,14 @@ def main_text(html: str | None, deviation: float = SMOOTHING) -> str:
     smooth = _smoothed(ratios, deviation)
     chosen = smooth >= _threshold(smooth)
 
-    weight: dict[int, float] = {}
+    weight: Counter[int] = Counter()
     for (line, _), n, take in zip(lines, sizes, chosen):
-        for holder in line.holders if take else ():
-            weight[holder] = weight.get(holder, 0) + n
-    if weight and max(weight.values()) * 2 >= sizes[chosen].sum():
-        outermost = min(h for h, n in weight.items() if n == max(weight.values()))
-        return "\n".join(t for line, t in lines if outermost in line.holders)
+        weight[line.holder] += int(n) if take else 0
+    held = reader.holders.summed(weight)
+    longest = max(held[1:], default=0)
+    inside = reader.holders.spread({h for h, n in enumerate(held) if h and n and 2 * n >= longest})
+    if 2 * sum(n for h, n in weight.items() if inside[h]) >= held[0] and longest:
+        return "\n".join(t for line, t in lines if inside[line.holder])
     mostly_linked = 2 * np.array(linked) > sizes
     first, last = np.flatnonzero(chosen)[[0, -1]]
     while first and not mostly_linked[first - 1]:

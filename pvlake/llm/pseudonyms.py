@@ -24,8 +24,9 @@ IBAN_COUNTRIES = {
     27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
 _IBAN = "|".join(rf"(?:{c.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 #: Forms of personal data, looked for in this order at each place.  Digits may not go on at either side.
+#: The regular expression engine needs stack for each repeat of a group, so every group has a bound.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,125}\.[A-Za-z]{2,}",  # names have 127 labels at most
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "date": r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
             rf"|(?<![\d/])(?<!\d\.)(?:{_YEAR}(?:\.{_MONTH}\.|/{_MONTH}/){_DAY}|(?:{_DAY}\.{_DAY}\.|{_DAY}/{_DAY}/){_YEAR})(?![\d/]|\.\d)",

@@ -40,14 +40,19 @@ def features(text: bytes | None, bits: int = HASH_BITS) -> tuple[np.ndarray, np.
     A word followed by itself is one and the same bigram for every word.
     """
     data, used, counts = np.frombuffer(text or b"", np.uint8), np.zeros(0, np.int32), np.zeros(0)
-    for at in range(0, len(data), BLOCK):
-        one = _word_hashes(data[at:at + BLOCK])
+    at, last = 0, np.zeros(0, np.uint64)
+    while at < len(data):
+        end = at + BLOCK
+        if end < len(data) and len(gaps := np.flatnonzero(_KINDS[data[at:end]] == _SPACE)):
+            end = at + int(gaps[-1]) + 1  # a block ends between words
+        new = _word_hashes(data[at:end])
+        one = np.concatenate([last, new])  # the word before this block begins its first bigram
         two = np.where(one[1:] == one[:-1], _REPEATED, (one[:-1] * _MIX + one[1:]) * _REPEATED)
-        found, n = np.unique((np.concatenate([one, two]) >> np.uint64(64 - bits)).astype(np.int32), return_counts=True)
+        found, n = np.unique((np.concatenate([new, two]) >> np.uint64(64 - bits)).astype(np.int32), return_counts=True)
         if at:
             found, where = np.unique(np.concatenate([used, found]), return_inverse=True)
             n = np.bincount(where, np.concatenate([counts, n]), len(found))
-        used, counts = found, n
+        used, counts, at, last = found, n, end, one[-1:]
     return used, counts / max(1.0, float(np.sqrt(np.square(counts, dtype=np.float64).sum())))
 
 
@@ -88,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     Fits on the documents of at most ``max_examples`` rows of ``labels``, those
     whose ids hash lowest, so that what the driver holds is bounded whatever the
-    size of the tables.  Null ids and labels are ignored, and so are labels of
+    size of the tables; of documents that share an id one counts.  Null ids and labels are ignored, and so are labels of
     documents that are not there; without any example all weights are zero and
     every text scores 0.5.
     """
@@ -101,7 +106,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
             found = [features(t) for t in batch["text"]]
             yield pd.DataFrame({"at": batch["at"], "label": batch["label"], "slots": [f[0] for f in found], "shares": [f[1].astype(np.float32) for f in found]})
 
-    rows = sample.mapInPandas(extract, "at long, label int, slots array<int>, shares array<float>").toPandas()
+    found = sample.mapInPandas(extract, "at long, label int, slots array<int>, shares array<float>")
+    rows = found.groupBy("at", "label").agg(F.min(F.struct("slots", "shares")).alias("of")).select("at", "label", "of.*").toPandas()
     rows = rows.sort_values(["at", "label"], kind="stable")
     model = FollowTheRegularisedLeader()
     for _ in range(epochs):

@@ -136,7 +136,7 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition
     return choice
 
 
-def learn_rules(examples: DataFrame, max_rules: int = 8, least_precision: float = LEAST_PRECISION) -> list[Rule]:
+def learn_rules(examples: DataFrame, least_precision: float = LEAST_PRECISION) -> list[Rule]:
     """An ordered list of rules that pick out bad documents, by sequential covering.
 
     ``examples`` has the rates of ``document_statistics``, ``bad`` (1 or 0) and
@@ -144,14 +144,15 @@ def learn_rules(examples: DataFrame, max_rules: int = 8, least_precision: float
     back on the rest.  A rule grows by the condition that gains most until it
     holds for bad rows only, loses the last conditions that do not make it more
     precise on rows it has not seen, and is kept if it is precise enough there.
-    The next rule is learned from the rows that no rule holds for.
+    The next rule is learned from the rows that no rule holds for, until one is not
+    precise enough.
     """
     rates = list(RATES)
     quantiles = examples.select([F.percentile_approx(r, [k / CUTS for k in range(CUTS + 1)]).alias(r) for r in rates]).first()
     values = {r: sorted(set(quantiles[r] or ())) for r in rates}
     cuts = {r: [(a + b) / 2 for a, b in zip(v, v[1:])] for r, v in values.items() if len(v) > 1}  # halfway, to be as far from either side
     rules: list[Rule] = []
-    while cuts and len(rules) < max_rules:
+    while cuts:
         left = examples.filter(~reduce(Column.__or__, map(_holds, rules), F.lit(False)))
         rule: Rule = ()
         while len(rule) < MAX_CONDITIONS and (more := _best_condition(left.filter("part < 2").filter(_holds(rule)), cuts)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -96,10 +97,11 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with personal numbers, dates and addresses replaced by pseudonyms.
 
-    The session's ``pvlake.pseudonym.key`` is the secret that links them; without
-    it the pseudonyms are those of the empty key, which anyone can undo.
+    The session's ``pvlake.pseudonym.key`` is the secret that links them.  Without it
+    a random one is drawn for the run, so pseudonyms of two runs don't match.
     """
-    return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), spark.conf.get("pvlake.pseudonym.key", ""))
+    key = spark.conf.get("pvlake.pseudonym.key", None) or secrets.token_hex(32)
+    return pseudonyms.pseudonymised(table(spark, tables_dir, "documents"), key)
 
 
 def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,13 +68,24 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return best
 
 
-def _left(start: int, end: int, cut: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """What is left of a span without the spans ``cut``, which are in order, in pieces of ``WINDOW`` characters or more."""
-    for a, b in cut:
-        if b > start and a < end:
-            if a - start >= WINDOW:
-                yield start, a
-            start = max(start, b)
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, overlapping ones as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
+def _left(start: int, end: int, cut: list[tuple[int, int]], at: int) -> Iterator[tuple[int, int]]:
+    """What is left of a span without the spans ``cut`` from place ``at`` on, in pieces of ``WINDOW`` characters or more."""
+    while at < len(cut) and cut[at][0] < end:
+        if cut[at][0] - start >= WINDOW:
+            yield start, cut[at][0]
+        start = max(start, cut[at][1])
+        at += 1
     if end - start >= WINDOW:
         yield start, end
 
@@ -98,11 +109,13 @@ def find_secrets(text: str | None, allowed: re.Pattern[str]) -> list[tuple[str,
     if "AKIA" in text:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    by_form = sorted((a, b) for _, a, b in found)
+    by_form, at = _joined([(a, b) for _, a, b in found]), 0
     for m in _CANDIDATE.finditer(text):
+        while at < len(by_form) and by_form[at][1] <= m.start():  # both are in order
+            at += 1
         if allowed.fullmatch(m[0]):
             continue
-        for a, b in _left(*m.span(), by_form):
+        for a, b in _left(*m.span(), by_form, at):
             piece = text[a:b]
             if (kind := _character_class(piece)) and not allowed.fullmatch(piece) and highest_entropy(piece) >= THRESHOLDS[kind]:
                 found.append(("entropy", a, b))

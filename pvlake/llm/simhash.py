@@ -111,8 +111,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     radius: int = 3, dense_bucket: int = DENSE_BUCKET) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in at most ``radius`` bits, directly or through others.
 
-    Returns one row per input row: the id, ``print`` (the fingerprint as a LONG)
-    and ``component_id``, the smallest id of its group, itself included.  Other
+    Returns one row per input row: the id, ``print`` (the fingerprint as a LONG),
+    ``component_id``, the smallest id of its group, itself included, and ``root``, a
+    fingerprint that names the group also where ids repeat across groups.  Other
     columns of ``docs`` are ignored, whatever their names.  Null and wordless texts
     have fingerprint zero and are linked like any other.  Rows with a null id take
     part and have their group's id, null if no member has one.
@@ -123,5 +124,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grouped = (prints.join(roots.withColumnRenamed("node", "print"), "print", "left")
                .withColumn("root", F.coalesce("root", "print")))
     groups = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    component = grouped.join(groups, "root").select("print", "component_id")
-    return hashed.join(component, "print").select(F.col("id").alias(id_col), "print", "component_id")
+    component = grouped.join(groups, "root").select("print", "component_id", "root")
+    return hashed.join(component, "print").select(F.col("id").alias(id_col), "print", "component_id", "root")
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """One whole row of each group of near duplicates: the one with the smallest id, null ids last.
+
+    Rows are chosen by group, not by id, so texts that share an id across groups stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
+    order = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), "print")
+    chosen = groups.groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.id").alias("chosen id"), F.col("first.print").alias("chosen print"))
+    printed = docs.withColumn("its print", fingerprint(F.col(text_col), shingle_words))
+    same = (F.col("its print") == F.col("chosen print")) & F.equal_null(F.col(id_col), F.col("chosen id"))
+    return printed.join(chosen, same, "left_semi").dropDuplicates(["its print"]).drop("its print")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -87,56 +88,73 @@ class TokenTree:
     def tokens(self) -> int:
         return int(self.levels[-1][0, 1])
 
-    def leaf_at(self, place: int) -> tuple[int, int]:
-        """The leaf that holds the character at ``place`` (the last leaf beyond the end), and where it begins."""
-        node, start = 0, 0
-        for level in self.levels[-2::-1]:
-            node *= 2
-            if node + 1 < len(level) and place >= start + level[node, 0]:
-                start += int(level[node, 0])
-                node += 1
-        return node, start
-
-    def edited(self, text: str, start: int, end: int, new: str, encoder: Encoder) -> tuple[str, TokenTree, int]:
-        """Replace ``text[start:end]`` by ``new``.
-
-        Returns the new text, its tree, and how many characters were encoded.  This
-        tree is used up.
+    def edited(self, text: str, edits: list[tuple[int, int, str]], encoder: Encoder) -> tuple[str, TokenTree, int]:
+        """Replace each ``text[start:end]`` by a new text.
+
+        ``edits`` are ``(start, end, new)`` in ascending order and do not overlap; one
+        pass applies them all.  Each is encoded from the leaf it begins in up to the
+        first leaf behind it that the new text is cut at again.  Returns the new text,
+        its tree, and how many characters were encoded.  This tree is used up.
         """
-        changed, shift, leaves = text[:start] + new + text[end:], len(new) - (end - start), self.levels[0]
-        first, place = self.leaf_at(max(0, start - LOOKAHEAD))
-        last, bound = self.leaf_at(end)  # leaves from ``last`` on, which begins at ``bound``, may stay
-        begin, words = place, []
-        while True:
-            while last < len(leaves) and (bound < end or last == first or bound + shift < place):
-                bound += int(leaves[last, 0])
-                last += 1
-            if place == bound + shift or place >= len(changed):  # cut as before from here on
-                break
-            match = _CUT.match(changed, place)
-            words.append(match[0])
-            place = match.end()
-        sizes, room = _sizes(words, encoder), last - first
-        if room <= len(sizes) <= 4 * LEAF * room:
-            leaves[first:last] = _gathered(sizes, room)
-            for below, level in zip(self.levels, self.levels[1:]):
+        pieces, at = [], 0
+        for start, end, new in edits:
+            pieces += [text[at:start], new]
+            at = end
+        changed, old = "".join([*pieces, text[at:]]), self.levels[0]
+        bounds = [0, *np.cumsum(old[:, 0]).tolist()]  # where each leaf began, and the end
+        leaves, settled, shift, encoded, k = [], 0, 0, 0, 0
+        spans, moved = [], False  # leaves encoded anew, and whether later ones have other numbers now
+        while k < len(edits):
+            first = max(settled, min(len(old), bisect_right(bounds, max(0, edits[k][0] - LOOKAHEAD))) - 1)
+            leaves.append(old[settled:first])
+            place = begin = bounds[first] + shift
+            last, behind, words = first, -1, []  # leaves from ``last`` on may stay, if they begin ``behind`` the edit
+            while True:
+                while True:
+                    if last < len(old) and behind >= 0 and (last == first or bounds[last] < behind or bounds[last] + shift < place):
+                        last += 1
+                    elif k < len(edits) and (behind < 0 or edits[k][0] < bounds[last] or bounds[last] + shift < place):
+                        start, behind, new = edits[k]
+                        shift, k = shift + len(new) - (behind - start), k + 1
+                    else:
+                        break
+                if place >= len(changed) or place == bounds[last] + shift:
+                    break
+                match = _CUT.match(changed, place)
+                words.append(match[0])
+                place = match.end()
+            sizes, room = _sizes(words, encoder), last - first
+            if not room <= len(sizes) <= 4 * LEAF * room:
+                room, moved = -(-len(sizes) // LEAF), True
+            if room:
+                leaves.append(_gathered(sizes, room))
+            spans.append((first, last))
+            settled, encoded = last, encoded + place - begin
+        leaves = np.concatenate([*leaves, old[settled:]])
+        if moved:
+            return changed, TokenTree(leaves if len(leaves) else np.zeros((1, 2), np.int64)), encoded
+        self.levels[0] = leaves
+        for first, last in spans:
+            for below, level in zip(self.levels, self.levels[1:]):  # only the sums above these leaves change
                 first, last = first // 2, (last + 1) // 2
                 level[first:last] = _pairs(below[2 * first:2 * last])
-            return changed, self, place - begin
-        fresh = _gathered(sizes, max(1, -(-len(sizes) // LEAF)))
-        return changed, TokenTree(np.concatenate([leaves[:first], fresh, leaves[last:]])), place - begin
+        return changed, self, encoded
 
 
-def repeated_lines(text: str) -> list[tuple[int, int]]:
-    """Places of the lines that an earlier line equals, from the last to the first, each with its line end."""
+def repeated_lines(text: str) -> list[tuple[int, int, str]]:
+    """Edits that take out the lines that an earlier line equals, each with its line end."""
     seen, found, at = set(), [], 0
     for line in text.splitlines(keepends=True):
         if line.strip():
             if (key := line.strip()) in seen:
-                found.append((at, at + len(line)))
+                found.append((at, at + len(line), ""))
             seen.add(key)
         at += len(line)
-    return found[::-1]
+    return found
+
+
+def _ranks(path: str | None) -> Encoder:
+    return encoder(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def counts_before_and_after(text: Column, ranks_path: str | None = None) -> Column:
@@ -150,15 +168,13 @@ def counts_before_and_after(text: Column, ranks_path: str | None = None) -> Colu
     """
     @F.pandas_udf("n_tokens long, n_edits long, n_tokens_after long, n_chars_encoded long")
     def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        ranks = encoder(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        ranks = _ranks(ranks_path)
         for texts in batches:
             rows = []
             for text in texts:
                 tree = TokenTree.of(text or "", ranks)
-                before, encoded, edits = tree.tokens, 0, repeated_lines(text or "")
-                for start, end in edits:
-                    text, tree, n = tree.edited(text, start, end, "", ranks)
-                    encoded += n
+                before, edits = tree.tokens, repeated_lines(text or "")
+                _, tree, encoded = tree.edited(text or "", edits, ranks)
                 rows.append((before, len(edits), tree.tokens, encoded))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_edits", "n_tokens_after", "n_chars_encoded"])
 
@@ -168,3 +184,58 @@ def counts_before_and_after(text: Column, ranks_path: str | None = None) -> Colu
 def token_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
     """``counts_before_and_after`` of every document: the id and its fields.  Other columns are ignored."""
     return docs.select(F.col(id_col), counts_before_and_after(F.col(text_col), ranks_path).alias("of")).select(id_col, "of.*")
+
+
+_COUNTED = "text string, n_tokens long, leaves array<array<long>>"
+
+
+def counted(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """Documents with their token counts and what it takes to keep these exact: ``id, text, n_tokens, leaves``.
+
+    ``leaves`` has the characters and tokens of each run of pre-tokens.  Null texts
+    become empty.
+    """
+    @F.pandas_udf("n_tokens long, leaves array<array<long>>")
+    def of_batch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        ranks = _ranks(ranks_path)
+        for texts in batches:
+            trees = [TokenTree.of(t, ranks) for t in texts]
+            yield pd.DataFrame({"n_tokens": [t.tokens for t in trees], "leaves": [t.levels[0].tolist() for t in trees]})
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.col(id_col), text.alias("text")).withColumn("of", of_batch("text")).select(id_col, "text", "of.*")
+
+
+def recounted(documents: DataFrame, edits: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """``counted`` documents after a table of edits, encoding only what the edits touch.
+
+    ``edits`` has the documents' id column, under its name, and ``start``, ``end`` and
+    ``new``: ``text[start:end]`` becomes ``new``.  All places are those of the text
+    before the edits.  Of edits that overlap the first counts, by place and then
+    length; places beyond the text mean its end, a null ``new`` is empty, and edits
+    without a place do nothing.  Adds ``n_chars_encoded``, 0 for documents without an
+    edit, which are not touched at all.
+    """
+    id_col = documents.columns[0]
+    by_id = (edits.filter("start >= 0 and end >= start").groupBy(id_col)
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end", F.coalesce("new", F.lit("")).alias("new")))).alias("edits")))
+
+    @F.pandas_udf(f"{_COUNTED}, n_chars_encoded long")
+    def of_batch(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        ranks = _ranks(ranks_path)
+        for texts, leaves, changes in batches:
+            rows = []
+            for text, old, wanted in zip(texts, leaves, changes):
+                usable, at = [], 0
+                for e in wanted:
+                    start, end = min(e["start"], len(text)), min(e["end"], len(text))
+                    if start >= at:
+                        usable.append((start, end, e["new"]))
+                        at = end
+                text, tree, encoded = TokenTree(np.array([list(x) for x in old], np.int64)).edited(text, usable, ranks)
+                rows.append((text, tree.tokens, tree.levels[0].tolist(), encoded))
+            yield pd.DataFrame(rows, columns=["text", "n_tokens", "leaves", "n_chars_encoded"])
+
+    changed = documents.join(by_id, id_col).select(id_col, of_batch("text", "leaves", "edits").alias("of")).select(id_col, "of.*")
+    same = documents.join(by_id, id_col, "left_anti").select(id_col, "text", "n_tokens", "leaves", F.lit(0).cast("long").alias("n_chars_encoded"))
+    return changed.unionByName(same)

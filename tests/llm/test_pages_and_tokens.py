@@ -44,6 +44,30 @@ def test_short_paragraphs_with_links_belong_to_the_article():
     assert len(lines) == len(sizes) and all(x.startswith("word") for x in lines)
 
 
+PARAGRAPHS = [f"Paragraph {k} of the article, with enough words in it to be running text." for k in range(6)]
+ARTICLE, TEXT = "".join(f"<p>{p}</p>" for p in PARAGRAPHS), "\n".join(PARAGRAPHS)
+
+
+@pytest.mark.parametrize(("page", "expected"), [
+    (f"<html><head><title>T</title><meta charset=utf-8><body>{ARTICLE}", TEXT),
+    (f"<html><head><title>T</title>{ARTICLE}", TEXT),
+    (f"<head><title>T</title>{PARAGRAPHS[0]}<body>{ARTICLE}", f"{PARAGRAPHS[0]}\n{TEXT}"),
+    (f"<body><article><p>Before <svg/>after</p>{ARTICLE}</article>", f"Before after\n{TEXT}"),
+    (f"<body><article><p>Before <svg><path d=x/><g></g></svg>after</p>{ARTICLE}</article>", f"Before after\n{TEXT}"),
+    (f"<body><article><p>Before <select><option>a<option>b</select>after</p>{ARTICLE}</article>", f"Before after\n{TEXT}"),
+    (f"<body><article>{ARTICLE}<section class=related-work>{ARTICLE}</section><div id=search-strategy>{ARTICLE}</div></article>", "\n".join([TEXT] * 3)),
+    (f"<body><article>{ARTICLE}<div class=related><a href=/x>{PARAGRAPHS[0]}</a></div></article>", TEXT),
+    (f"<body><article>{ARTICLE}</article><article>{ARTICLE}</article><footer>Someone</footer>", f"{TEXT}\n{TEXT}"),
+])
+def test_articles_are_whole_on_pages_with_odd_markup(page, expected):
+    assert main_text.main_text(page) == expected
+
+
+@pytest.mark.parametrize("page", ["<div class=comment>text ", "<article>text ", "<section></b>", "<div class=related-nav><p class=share>", "<svg><g/>", "<select><option>"])
+def test_nesting_without_end_takes_time_in_proportion(page):
+    main_text.main_text(page * 50_000)
+
+
 def test_urls_by_rule_and_by_characters(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re"], k=3))
@@ -70,10 +94,39 @@ def test_edits_keep_token_counts_exact():
         text = text_of(rng.choice((0, 1, 5, 40, 3000)))
         tree = token_counts.TokenTree.of(text, encoder)
         for _ in range(4):
-            start = rng.randint(0, len(text))
-            end = min(len(text), start + rng.choice((0, 1, 3, 60)))
-            text, tree, _ = tree.edited(text, start, end, text_of(rng.choice((0, 1, 2, 9, 300))), encoder)
-            assert tree.tokens == len(encoder.encode(text)) and tree.levels[-1][0, 0] == len(text)
+            places = sorted(rng.choices(range(len(text) + 1), k=2 * rng.choice((0, 1, 1, 2, 9))))
+            edits = [(a, min(b, a + rng.choice((0, 1, 3, 60))), text_of(rng.choice((0, 1, 2, 9, 300)))) for a, b in zip(places[::2], places[1::2])]
+            wanted = text
+            for start, end, new in reversed(edits):
+                wanted = wanted[:start] + new + wanted[end:]
+            text, tree, _ = tree.edited(text, edits, encoder)
+            assert text == wanted and tree.tokens == len(encoder.encode(text)) and tree.levels[-1][0, 0] == len(text)
+
+
+def test_a_table_of_edits_encodes_only_what_changed(spark):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    text = "Some words of a long text. " * 2000
+    docs = spark.createDataFrame([(1, text, 1), (2, text, 1), (3, None, 1), (None, "x", 1)], "doc_id long, text string, start int")
+    edits = spark.createDataFrame([(1, 27_000, 27_004, "Other"), (1, 27_002, 27_009, "overlap"), (1, 10**9, 10**9, " End"), (3, 0, 5, "new"), (1, None, 4, "no place"),
+                                   (1, 5, 5, None), (9, 0, 0, "no document")], "doc_id long, start long, end long, new string")
+    found = {r["doc_id"]: r for r in token_counts.recounted(token_counts.counted(docs), edits).collect()}
+    changed = text[:27_000] + "Other" + text[27_004:] + " End"
+    again = {r["doc_id"]: r for r in token_counts.counted(spark.createDataFrame([(1, changed), (3, "new")], "doc_id long, text string")).collect()}
+    assert [(found[k]["text"], found[k]["n_tokens"]) for k in (1, 3)] == [(again[k]["text"], again[k]["n_tokens"]) for k in (1, 3)]
+    assert 0 < found[1]["n_chars_encoded"] < 2000 and found[2]["n_chars_encoded"] == 0 and found[2]["text"] == text and found[None]["n_tokens"] == 1
+    assert token_counts.recounted(token_counts.counted(docs.limit(0)), edits).count() == 0
+
+
+def test_repeated_lines_take_time_in_proportion(spark):
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    encoder = token_counts.encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    text = "".join(f"again\n{k}\n" for k in range(30_000))
+    edits = token_counts.repeated_lines(text)
+    left, tree, _ = token_counts.TokenTree.of(text, encoder).edited(text, edits, encoder)
+    assert len(edits) == 29_999 and left.count("again") == 1 and tree.tokens == len(encoder.encode(left))
 
 
 def test_token_counts_of_odd_rows(spark):
