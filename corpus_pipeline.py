@@ -18,7 +18,10 @@ from pvlake.llm.tables import stored, table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier takes for good."""
+    """Keep the documents that the quality classifier takes for good.
+
+    Null and empty texts score what the model expects of any text.
+    """
     weights = quality_weights(docs, table(spark, tables_dir, "labels"))
     return docs.filter(quality_model.quality_score(F.col("text"), weights) >= GOOD_SCORE)
 
@@ -26,16 +29,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that repeat an id one stays.  Documents without an id cannot stand
-    for a group and stay as they are.
+    Wordless texts, null ones included, are copies of each other.  Rows may share an
+    id: what counts is their texts.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    return simhash.one_per_group(docs, shingle_words=3, radius=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item; null and empty texts contain none."""
     return decontamination.without_items(docs, table(spark, tables_dir, "benchmark"))
 
 
@@ -45,7 +46,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Build the mix: pieces of documents by output shard and slot."""
+    """Build the mix: pieces of documents by output shard and slot; null and wordless texts have none."""
     return mixing.mixed_texts(docs)
 
 
