@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -42,7 +43,8 @@ def test_stages_take_odd_rows_and_empty_tables(spark, docs, tables_dir, name, st
     whole, none = stage(spark, docs, tables_dir), stage(spark, docs.limit(0), tables_dir)
     assert none.count() == 0 and whole.columns == none.columns
     if name != corpus_pipeline.STAGES[-1][0]:
-        assert whole.columns == docs.columns and len(whole.exceptAll(docs).collect()) <= 1  # at most the redacted one differs
+        assert whole.columns == docs.columns
+        assert (Counter(map(tuple, whole.collect())) - Counter(map(tuple, docs.collect()))).total() <= 1  # at most the redacted one differs
 
 
 def test_one_text_of_each_group_stays(spark, docs, tables_dir):
