@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pvlake.functions.time import epoch_to_timestamp
 
 
+#: Partition columns that hold the UTC day of a reading: those of the lake and of serving.
+DAY_PARTITIONS = ("lake_day", "chunk_start")
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column] | None = None) -> DataFrame:
     """Keep one row per key: the first by ``order`` (default: highest ``seq``).
 
@@ -96,13 +100,18 @@ def rows_to_sync(lake: DataFrame, serving: DataFrame, key: list[str], mark: int
     almost nothing.  Without one (full repair) every keyed lake row qualifies.
     When the lake holds a key twice, either row is taken.
     """
-    rows = keyed(lake, key)
-    serving_keys = serving.select(*key)
     if mark is not None:
-        rows = rows.filter(F.col("collection_time") > F.lit(mark))
-        serving_keys = serving_keys.filter(F.col("collection_time") > F.lit(mark))
-    rows = rows.dropDuplicates(key)
-    return with_time(insert_if_absent(rows, serving_keys, key))
+        lake, serving = newer_than(lake, mark), newer_than(serving, mark)
+    rows = keyed(lake, key).drop(*DAY_PARTITIONS).dropDuplicates(key)
+    return with_time(insert_if_absent(rows, serving.select(*key), key))
+
+
+def newer_than(rows: DataFrame, mark: int) -> DataFrame:
+    """Rows collected after ``mark``; in a table with its day partitions, no earlier day is read."""
+    newer = F.col("collection_time") > F.lit(mark)
+    for day in set(DAY_PARTITIONS) & set(rows.columns):
+        newer &= F.col(day) >= F.date_from_unix_date(F.lit(mark // 86400))
+    return rows.filter(newer)
 
 
 def revisions(rows: DataFrame, key: list[str], values: list[str], seq: str = "seq", at: str = "published_at") -> DataFrame:

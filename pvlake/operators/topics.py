@@ -16,13 +16,13 @@ the epoch of the period's first UTC instant.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pvlake.catalog import BASE_COLUMNS, DEFAULT_CATALOG, MetricCatalog
 from pvlake.functions import contracts as C
 from pvlake.functions.columns import evaluate_once
-from pvlake.functions.time import period_to_epoch
+from pvlake.functions.time import period_to_epoch, timestamp_utc_date as utc_day
 
 REALTIME, BACKFILL = "realtime", "backfill"
 PERIOD_TOPICS = {"h2_data": 2, "h3_data": 3, "h4_data": 4}
@@ -130,3 +130,33 @@ def set_aside(decoded: DataFrame) -> DataFrame:
 def read_topics(records: DataFrame, *topics: str) -> DataFrame:
     """Messages of some topics; the filter reaches the Parquet scan."""
     return records.filter(F.col("topic").isin(*topics))
+
+
+def lost_ranges(messages: DataFrame, span: int = 1_000_000) -> DataFrame:
+    """Runs of offsets that no message has, between a partition's first and last: ``msg_partition, lost, first_day, last_day``.
+
+    The days are those of the messages on either side.  Messages are put in order
+    within spans of offsets; a span's first message finds the one before it in a
+    table of one row per partition and span, so a partition of any length is spread
+    over many tasks.
+    """
+    one = messages.groupBy("msg_partition", "msg_offset").agg(F.min("published_at").alias("published_at"))
+    one = one.withColumn("span", F.floor(F.col("msg_offset") / span))
+    here = F.struct("msg_offset", "published_at")
+    lasts = one.groupBy("msg_partition", "span").agg(F.max(here).alias("last"))
+    lasts = lasts.select("msg_partition", "span", F.lag("last").over(Window.partitionBy("msg_partition").orderBy("span")).alias("earlier"))
+    before = F.coalesce(F.lag(here).over(Window.partitionBy("msg_partition", "span").orderBy("msg_offset")), F.col("earlier"))
+    days = [utc_day(t) for t in (F.col("before.published_at"), F.col("published_at"))]
+    return (one.join(lasts, ["msg_partition", "span"]).withColumn("before", before)
+            .filter(F.col("msg_offset") > F.col("before.msg_offset") + 1)
+            .select("msg_partition", (F.col("msg_offset") - F.col("before.msg_offset") - 1).alias("lost"),
+                    F.least(*days).alias("first_day"), F.greatest(*days).alias("last_day")))
+
+
+def devices_to_refetch(messages: DataFrame) -> DataFrame:
+    """Device-days that may miss readings, with the number of lost ranges and messages of their partition."""
+    days = lost_ranges(messages).select("msg_partition", "lost", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    days = days.groupBy("msg_partition", "day").agg(F.count("*").alias("lost_ranges"), F.sum("lost").alias("lost_messages"))
+    devices = messages.select("msg_partition", F.col("msg_key").alias("device_sn")).distinct()
+    return devices.join(days, "msg_partition").groupBy("device_sn", "day").agg(
+        F.sum("lost_ranges").alias("lost_ranges"), F.sum("lost_messages").alias("lost_messages"))

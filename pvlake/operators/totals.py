@@ -204,3 +204,42 @@ def peer_energy_loss(totals: DataFrame, fleet: DataFrame) -> DataFrame:
         F.sum(PRODUCTION).alias("production_kwh"),
         F.sum("_expected").alias("expected_kwh"),
         F.sum(F.greatest(F.col("_expected") - F.col(PRODUCTION), F.lit(0.0))).alias("lost_kwh"))
+
+
+def plane_irradiance(tilt: Column, azimuth: Column) -> Column:
+    """Sunlight on panels, in W/m2, from an hour's weather: the direct beam at its angle and the sky's share.
+
+    ``tilt`` is from the horizontal and ``azimuth`` clockwise from north, in degrees.
+    """
+    elevation, towards = F.radians("sun_elevation"), F.radians(F.col("sun_azimuth") - azimuth)
+    angle = F.sin(elevation) * F.cos(F.radians(tilt)) + F.cos(elevation) * F.sin(F.radians(tilt)) * F.cos(towards)
+    beam = F.when(F.col("sun_elevation") > 0, F.col("beam_irradiance")).when(F.col("sun_elevation").isNotNull() & F.col("beam_irradiance").isNotNull(), 0.0)
+    return beam * F.when(angle > 0, angle).when(angle <= 0, 0.0) + F.col("diffuse_irradiance") * (1 + F.cos(F.radians(tilt))) / 2
+
+
+def performance_ratio_monthly(totals: DataFrame, fleet: DataFrame, panels: DataFrame, weather: DataFrame) -> DataFrame:
+    """Energy produced against what the sunlight on a device's own panels should have given, per month.
+
+    Only whole days count: all 24 hours of weather, of each hour the last issue, and
+    no unknown value of panels or weather.  Devices of a site share its weather, and
+    most panels on a site face a few ways only, so sunlight is summed per site, day
+    and direction before devices come in: a busy site costs no more than another.
+    """
+    site = F.upper(F.trim("site_code"))
+    latest = weather.groupBy("site_code", "hour_start").agg(F.max_by(F.struct("beam_irradiance", "diffuse_irradiance", "sun_elevation", "sun_azimuth"), "issued_at").alias("w"))
+    latest = latest.select("site_code", F.to_date("hour_start").alias("day"), "w.*")
+    strings = panels.join(fleet.select("device_sn", site.alias("site_code")), "device_sn")
+    directions = strings.filter("tilt is not null and azimuth is not null").select("site_code", "tilt", "azimuth").distinct()
+    light = plane_irradiance(F.col("tilt"), F.col("azimuth"))
+    sunlight = latest.join(directions, "site_code").groupBy("site_code", "day", "tilt", "azimuth").agg(
+        F.when((F.count("*") == 24) & (F.count(light) == 24), F.sum(light)).alias("sunlight")).filter("sunlight is not null")
+    known = strings.groupBy("device_sn").agg(F.count("*").alias("strings"))
+    expected = (strings.join(sunlight, ["site_code", "tilt", "azimuth"]).groupBy("device_sn", "day")
+                .agg(F.sum(F.col("sunlight") * F.col("peak_power") / 1e6).alias("expected"), F.count("peak_power").alias("lit"))
+                .join(known, "device_sn").filter("lit = strings"))
+    produced = totals.filter("granularity = 2 and total_active_production is not null").select(
+        "device_sn", utc_date("collection_time").alias("day"), F.col("total_active_production").alias("produced"))
+    month = F.trunc("day", "month").alias("month")
+    return (produced.join(expected, ["device_sn", "day"]).groupBy("device_sn", month)
+            .agg(F.count("*").alias("days"), F.sum("produced").alias("production_kwh"), F.sum("expected").alias("expected_kwh"))
+            .withColumn("performance_ratio", F.when(F.col("expected_kwh") != 0, F.col("production_kwh") / F.col("expected_kwh"))))

@@ -133,6 +133,12 @@ def peer_yield_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.peer_yield_outliers(_totals(spark, tables_dir), _fleet(spark, tables_dir))
 
 
+def performance_ratio_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly production against what the sunlight on each device's panels should have given."""
+    panels, weather = table(spark, tables_dir, "panel_arrays"), table(spark, tables_dir, "site_weather")
+    return TT.performance_ratio_monthly(_totals(spark, tables_dir), table(spark, tables_dir, "fleet"), panels, weather)
+
+
 def yield_degradation_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TT.yield_degradation_trend(_totals(spark, tables_dir), _fleet(spark, tables_dir))
 

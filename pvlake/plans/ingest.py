@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pvlake.catalog import READING_KEY, REALTIME_TOPIC, readings_schema
 from pvlake.operators import snapshots as S
-from pvlake.operators.keyed import latest_per_key, upsert
+from pvlake.operators.keyed import latest_per_key
 from pvlake.operators.inspect import newest_rows, READING_VIEW
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import tables as TB
@@ -122,7 +122,7 @@ def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge stored dead letters under the current catalog and load the readings that now pass.
 
     Of several letters with one reading the latest wins.  Writes under the run
-    folder: ``readings`` (the result), ``lake_readings`` with them in place, and
+    folder: ``readings`` (the result), ``lake_readings``, the lake's days that they fall in, and
     ``dead_letters`` without those loaded, for the next run.
     """
     out = run_dir(spark, "dead_letter_replay")
@@ -137,5 +137,5 @@ def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         judged.unpersist()
     readings = spark.read.parquet(f"{out}/readings")
     before = table(spark, tables_dir, "lake_readings").select(*schema.names)
-    TB.write_table(upsert(before, readings, READING_KEY), f"{out}/lake_readings", schema, TB.READINGS_PARTITIONS)
+    TB.upsert_snapshot(before, readings, f"{out}/lake_readings", schema, TB.READINGS_PARTITIONS, READING_KEY)
     return readings

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import period_to_epoch
 from pvlake.operators import topics as TP
-from pvlake.operators.keyed import insert_new_keys, keyed, latest_per_key, mark_value, revisions, rows_to_sync, upsert, with_time
+from pvlake.operators.keyed import insert_new_keys, keyed, latest_per_key, mark_value, revisions, rows_to_sync, with_time
 from pvlake.plans.common import catalog, run_dir, table
 from pvlake.sinks import live_tables as LT
 from pvlake.sinks import tables as TB
@@ -60,10 +60,9 @@ def backfill_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intraday history messages into the readings lake, then the serving sync.
 
     The lake after the run is the lake before it with every loaded key replaced
-    whole.  Starting from a read-only table snapshot, the merged lake is written
-    once, partitioned by day, under the run folder; a deployment's own lake is
-    merged partition by partition instead (``services.load_readings``, which
-    rewrites only the days the messages touch).  Undecodable or keyless messages
+    whole.  The table is only read: the days that the messages touch are written
+    under the run folder, all others are returned as they are (``services.load_readings``
+    does the same in place).  Undecodable or keyless messages
     go to ``set_aside``; nothing is written when no message qualifies.  Returns
     the lake after the run.
     """
@@ -76,11 +75,9 @@ def backfill_intraday(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         if rows.isEmpty():
             return before
-        lake_path = f"{out}/lake_readings"
-        TB.write_table(upsert(before, rows, READING_KEY), lake_path, schema, TB.READINGS_PARTITIONS)
+        lake = TB.upsert_snapshot(before, rows, f"{out}/lake_readings", schema, TB.READINGS_PARTITIONS, READING_KEY)
     finally:
         rows.unpersist()
-    lake = TB.read_table(spark, lake_path, schema, TB.READINGS_PARTITIONS)
     served = table(spark, tables_dir, "served_readings")
     new_rows = rows_to_sync(lake, served, READING_KEY, mark_value(served))
     append_serving(new_rows, f"{out}/served_readings", schema, SERVING_READINGS_PARTS)
@@ -91,8 +88,8 @@ def backfill_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily, monthly and yearly totals into the totals lake; new keys into serving.
 
     Serving is first write wins: a key it already holds is never replaced.
-    Returns the lake after the run, written once under the run folder (a
-    deployment's lake is merged partition by partition, ``services.load_period_totals``).
+    Returns the lake after the run; only the years that the messages touch are
+    written, under the run folder.
     """
     out = run_dir(spark, "backfill_period_totals")
     decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals")
@@ -103,14 +100,13 @@ def backfill_period_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         if rows.isEmpty():
             return before
-        lake_path = f"{out}/lake_totals"
-        TB.write_table(upsert(before, rows, TOTALS_KEY), lake_path, schema, TB.TOTALS_PARTITIONS)
+        lake = TB.upsert_snapshot(before, rows, f"{out}/lake_totals", schema, TB.TOTALS_PARTITIONS, TOTALS_KEY)
         served = table(spark, tables_dir, "served_totals")
         fresh = with_time(insert_new_keys(rows, served, TOTALS_KEY))
         append_serving(fresh, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
     finally:
         rows.unpersist()
-    return TB.read_table(spark, lake_path, schema, TB.TOTALS_PARTITIONS)
+    return lake
 
 
 def rebuild_readings_from_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +167,11 @@ def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def refetch_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-days whose history must be fetched because the broker deleted messages before they were read."""
+    return TP.devices_to_refetch(table(spark, tables_dir, "keyed_messages"))
+
+
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold: int = 900) -> DataFrame:
     """Realtime messages published more than ``threshold`` seconds after their reading."""
     decoded = decoded_topics(spark, tables_dir, ("raw_data",), "readings")

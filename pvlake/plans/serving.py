@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pvlake.catalog import READING_KEY, TOTALS_KEY, readings_schema, serving_schema, totals_schema
 from pvlake.functions.time import SECONDS_PER_DAY, date_to_epoch
 from pvlake.operators import lifecycle as LC
-from pvlake.operators.keyed import high_water_mark, insert_if_absent, keyed, mark_value, rows_to_sync, upsert, with_time
+from pvlake.operators.keyed import high_water_mark, insert_if_absent, keyed, mark_value, rows_to_sync, with_time
 from pvlake.plans.common import run_dir, table
 from pvlake.plans.lake import SERVING_READINGS_PARTS, SERVING_TOTALS_PARTS, append_serving
 from pvlake.sinks import live_tables as LT
@@ -299,6 +299,10 @@ def refresh_served_totals(spark: SparkSession, tables_dir: str, as_of: datetime
     rows = with_time(keyed(table(spark, tables_dir, "lake_totals"), TOTALS_KEY).filter(granularity.isin(2, 3, 4)).dropDuplicates(TOTALS_KEY))
     _, end = LC.chunk_bounds(granularity, F.unix_seconds("time"))
     served = table(spark, tables_dir, "served_totals").select(*schema.names)
-    refreshed = upsert(served, rows.filter(~LC.expired(granularity, end, as_of)), TOTALS_KEY)
-    TB.write_table(refreshed, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
-    return TB.read_table(spark, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS)
+    rows = rows.filter(~LC.expired(granularity, end, as_of))
+    old = served.select(*TOTALS_KEY, F.struct(*schema.names).alias("old"))
+    changed = rows.join(old, TOTALS_KEY, "left").filter(~F.equal_null(F.struct(*schema.names), F.col("old"))).select(*schema.names).persist()
+    try:
+        return TB.upsert_snapshot(served, changed, f"{out}/served_totals", schema, SERVING_TOTALS_PARTS, TOTALS_KEY)
+    finally:
+        changed.unpersist()

@@ -7,16 +7,14 @@ so a load touches only the partitions its rows fall in:
 * lake totals:   ``granularity`` and ``lake_year``
 * serving:       ``chunk_start`` (the time chunk, see ``operators.lifecycle``)
 
-An upsert reads only the touched partitions (a semi-join on the partition column,
-which dynamic partition pruning turns into a partition filter), merges there,
-writes the result to a staging folder beside the table (cutting lineage, so a
-lost executor recomputes nothing upstream) and then overwrites exactly those
-partitions.  One writer per table at a time.
+An upsert reads only the partitions its rows fall in, as literal partition
+filters, merges there and overwrites exactly those partitions.  Spark writes the new
+files beside the table first and swaps them in when all tasks are done.  One writer
+per table at a time.
 """
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -132,24 +130,25 @@ def upsert_table(spark: SparkSession, path: str, source: DataFrame, schema: T.St
     src = with_partitions(source.select(*schema.names), parts).persist()
     target = read_table(spark, path, schema, parts, keep_parts=True)
     part_names = list(parts)
-    in_touched = target.filter(touched_partitions(src, part_names))
-    merged = upsert(in_touched, src, key)
-    staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    _rebalanced(merged, parts).write.mode("overwrite").partitionBy(*part_names).parquet(staging)
-    staged = spark.read.schema(_part_schema(schema, parts)).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*part_names).parquet(path))
-    _remove(spark, staging)
-    src.unpersist()
+    try:
+        merged = upsert(target.filter(touched_partitions(src, part_names)), src, key)
+        (_rebalanced(merged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*part_names).parquet(path))
+    finally:
+        src.unpersist()
 
 
-def append_table(df: DataFrame, path: str, schema: T.StructType, parts: dict) -> None:
-    write_table(df, path, schema, parts, mode="append")
+def upsert_snapshot(before: DataFrame, source: DataFrame, path: str, schema: T.StructType, parts: dict, key: list[str]) -> DataFrame:
+    """Last-write-wins merge of ``source`` into the read-only table ``before``; returns the table after it.
 
+    Only the partitions that ``source`` falls in are written, under ``path``; the
+    rows of all others are those of ``before``.
+    """
+    source, before = (with_partitions(rows.select(*schema.names), parts) for rows in (source, before))
+    touched = F.coalesce(touched_partitions(source, list(parts)), F.lit(False))
+    write_table(upsert(before.filter(touched), source, key), path, schema, parts)
+    return read_table(before.sparkSession, path, schema, parts).unionByName(before.filter(~touched).select(*schema.names))
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
+def append_table(df: DataFrame, path: str, schema: T.StructType, parts: dict) -> None:
+    write_table(df, path, schema, parts, mode="append")

@@ -4,7 +4,8 @@ Responses land as files: one body per line of text, JSON lines with the body as
 a field, or Parquet tables with ``seq`` and ``body``.  Topic messages come from
 Kafka or from the same kinds of files.  Every reader yields the columns the
 operators expect: ``seq`` and ``body`` for responses, ``seq``, ``topic`` and
-``value`` (plus their metadata) for messages.
+``value`` (plus their metadata) for messages.  ``seq`` orders rows by arrival; it is a
+number or a struct.
 """
 
 from __future__ import annotations
@@ -15,10 +16,10 @@ from pyspark.sql import types as T
 
 
 def _with_seq(df: DataFrame) -> DataFrame:
-    """Number rows when the landing format carries no sequence: file order, then line order."""
+    """Order rows when the landing format carries no sequence: by the time their file was written, then by line."""
     if "seq" in df.columns:
         return df
-    return df.withColumn("seq", F.monotonically_increasing_id())
+    return df.withColumn("seq", F.struct(F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("line")))
 
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet",
@@ -50,15 +51,21 @@ def stream_responses(spark: SparkSession, path: str, schema: T.StructType, fmt:
 
 def read_kafka_topics(spark: SparkSession, servers: str, topics: list[str],
                       options: dict | None = None) -> DataFrame:
-    """Whole topics, earliest to latest, as topic records.
-
-    Offsets of different topics cannot be compared, so ``seq`` is the time of
-    publishing in milliseconds, then the offset's last six digits.
-    """
+    """Whole topics, earliest to latest, as topic records."""
     raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", ",".join(topics)).option("startingOffsets", "earliest")
            .option("endingOffsets", "latest").options(**(options or {})).load())
-    return raw.select((F.unix_millis("timestamp") * 1_000_000 + F.col("offset") % 1_000_000).alias("seq"), "topic", F.col("partition").alias("msg_partition"),
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Rows of the Kafka source as topic records.
+
+    Offsets of different partitions cannot be compared, so ``seq`` is a struct: the
+    time of publishing, then partition and offset.
+    """
+    seq = F.struct(F.col("timestamp").alias("published_at"), F.col("partition").alias("msg_partition"), F.col("offset").alias("msg_offset"))
+    return raw.select(seq.alias("seq"), "topic", F.col("partition").alias("msg_partition"),
                       F.col("offset").alias("msg_offset"), F.col("key").cast("string").alias("msg_key"),
                       F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value"))
 

@@ -9,13 +9,15 @@ import os
 import duckdb
 import pytest
 
-from pvlake.plans import analytics, expected_sql, serving
+from pvlake.plans import analytics, expected_sql, lake, serving
 
 QUERIES = {
     "latest_readings": analytics.latest_readings,
     "latest_period_totals": analytics.latest_period_totals,
     "device_lookup": serving.device_lookup,
     "top_devices_per_site_month": analytics.top_devices_per_site_month,
+    "performance_ratio_monthly": analytics.performance_ratio_monthly,
+    "refetch_lost_messages": lake.refetch_lost_messages,
     "yield_degradation_trend": analytics.yield_degradation_trend,
     "peer_yield_outliers": analytics.peer_yield_outliers,
     "string_imbalance": analytics.string_imbalance,
@@ -47,7 +49,8 @@ QUERIES = {
     "full_resync_readings_keys": serving.full_resync_readings,
 }
 TABLES = ["fleet", "metric_catalog", "lake_readings", "lake_totals", "served_readings", "served_totals",
-          "topic_records", "poll_responses", "history_responses", "backfill_cursors"]
+          "topic_records", "poll_responses", "history_responses", "backfill_cursors",
+          "panel_arrays", "site_weather", "keyed_messages"]
 
 
 def _norm(v):
