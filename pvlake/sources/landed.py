@@ -4,8 +4,8 @@ Responses land as files: one body per line of text, JSON lines with the body as
 a field, or Parquet tables with ``seq`` and ``body``.  Topic messages come from
 Kafka or from the same kinds of files.  Every reader yields the columns the
 operators expect: ``seq`` and ``body`` for responses, ``seq``, ``topic`` and
-``value`` (plus their metadata) for messages.  ``seq`` orders rows by arrival; it is a
-number or a struct.
+``value`` (plus their metadata) for messages.  ``seq`` orders rows by arrival: a number,
+for Kafka a struct.
 """
 
 from __future__ import annotations
@@ -16,10 +16,14 @@ from pyspark.sql import types as T
 
 
 def _with_seq(df: DataFrame) -> DataFrame:
-    """Order rows when the landing format carries no sequence: by the time their file was written, then by line."""
+    """Number rows when the landing format carries no sequence: by the time their file was written, then by line.
+
+    That takes a sort, since files are not read in the order in which they came.
+    """
     if "seq" in df.columns:
         return df
-    return df.withColumn("seq", F.struct(F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("line")))
+    placed = df.select("*", F.col("_metadata.file_modification_time").alias("landed_at"), F.monotonically_increasing_id().alias("line"))
+    return placed.orderBy("landed_at", "line").select(*df.columns, F.monotonically_increasing_id().alias("seq"))
 
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet",
