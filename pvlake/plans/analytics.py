@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvlake.functions.time import timestamp_utc_date, utc_date
+from pvlake.operators import battery
 from pvlake.operators import energy as E
 from pvlake.operators import fleet as FL
 from pvlake.operators import totals as TT
@@ -85,6 +86,11 @@ def lifetime_production_series(spark: SparkSession, tables_dir: str) -> DataFram
     return E.lifetime_production_series(_lake(spark, tables_dir))
 
 
+def battery_savings_monthly(spark: SparkSession, tables_dir: str, capacity_kwh: float = 10.0, max_hold: int = 1800) -> DataFrame:
+    """Grid energy that a home battery would have saved each device per month."""
+    return battery.battery_savings_monthly(_lake(spark, tables_dir), capacity_kwh, max_hold)
+
+
 def device_state_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.device_state_episodes(_lake(spark, tables_dir))
 
