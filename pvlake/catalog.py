@@ -144,6 +144,11 @@ class MetricCatalog:
         n = max(m.request_chunk or 0 for m in self.realtime)
         return [[m.vendor_key for m in self.realtime if m.request_chunk == c] for c in range(1, n + 1)]
 
+    def with_optional(self, columns: dict[str, str]) -> "MetricCatalog":
+        """This catalog with further realtime keys, none of them required; ``columns`` names the column of each."""
+        known = self.realtime_keys
+        return MetricCatalog((*self.metrics, *(Metric(key, column, "", None, None, False, False) for key, column in columns.items() if key not in known)))
+
     @staticmethod
     def from_table(df: DataFrame, max_rows: int = 10_000) -> "MetricCatalog":
         """Load the catalog from a ``metric_catalog`` table.

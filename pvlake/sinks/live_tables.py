@@ -72,7 +72,7 @@ def partitions(spark: SparkSession, name: str) -> DataFrame:
 
 def drop_partitions(spark: SparkSession, name: str, expired: DataFrame) -> int:
     """Drop the partitions that ``expired`` lists, with their files; all others stay as they are on disk."""
-    specs = [", ".join(f"{c} = '{row[c]}'" for c in expired.columns) for row in expired.collect()]
+    specs = [", ".join(f"{c} = null" if row[c] is None else f"{c} = '{row[c]}'" for c in expired.columns) for row in expired.collect()]
     if specs:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
     return len(specs)

@@ -114,13 +114,15 @@ def touched_partitions(rows: DataFrame, part_names: list[str]) -> Column:
 
     The values a batch touches are few (the days or years it spans), so they are
     collected and become partition filters that prune a table's scan to those
-    folders.  Keyed rows never carry a null partition value.
+    folders.  Keyed rows never carry a null partition value; others may.
     """
     *outer, last = part_names
+    found = rows.select(*part_names).distinct().groupBy(*outer).agg(F.sort_array(F.collect_list(last)).alias("values"), F.bool_or(F.isnull(last)).alias("none"))
     cond = F.lit(False)
-    for r in rows.select(*part_names).distinct().groupBy(*outer).agg(F.sort_array(F.collect_list(last)).alias(last)).collect():
-        same = [F.col(name) == r[name] for name in outer]
-        cond = cond | reduce(Column.__and__, same, F.col(last).isin(r[last]))
+    for r in found.collect():
+        same = [F.col(name).isNull() if r[name] is None else F.col(name) == r[name] for name in outer]
+        held = F.coalesce(F.col(last).isin(r["values"]), F.lit(False)) | F.col(last).isNull() if r["none"] else F.col(last).isin(r["values"])
+        cond = cond | reduce(Column.__and__, same, held)
     return cond
 
 
