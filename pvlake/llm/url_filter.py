@@ -94,19 +94,24 @@ def rejection_scores(examples: DataFrame) -> tuple[DataFrame, float]:
 
 
 def judged_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", rules: Sequence[tuple[str, str, str]] = RULES,
-                unwanted: Sequence[str] = UNWANTED) -> DataFrame:
+                unwanted: Sequence[str] = UNWANTED, known: DataFrame | None = None) -> DataFrame:
     """``host, path, rule, verdict`` of each page's address, and the ``score`` behind verdicts without a rule.
 
-    Examples for the models are the pages' own hosts and paths: those with one of
-    the ``unwanted`` words in the host are rejected ones, the others accepted ones.
-    One row per input row; other columns are ignored, whatever their names.  An
+    The models learn from ``known``, addresses judged before (``url, rejected``; one
+    judged both ways is rejected), as of reviewers or of a block list.  Without it the
+    examples are the pages' own hosts and paths: those with one of the ``unwanted``
+    words in the host are rejected ones, the others accepted ones.  One row per input row; other columns are ignored, whatever their names.  An
     address without a host has no character to judge and is allowed.
     """
     host, path = host_and_path(F.col("url"))
     parts = (pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).select("id", host.alias("host"), path.alias("path"))
              .withColumn("text", F.concat("host", "path")))
-    named = reduce(Column.__or__, [F.concat(F.lit("-"), F.translate("host", ".", "-"), F.lit("-")).contains(f"-{w}-") for w in unwanted], F.lit(False))
-    scores, limit = rejection_scores(parts.groupBy("text").agg(F.max(named).alias("rejected")).filter("text <> ''"))
+    if known is None:
+        words = F.concat(F.lit("-"), F.translate("host", ".", "-"), F.lit("-"))
+        examples = parts.select("text", reduce(Column.__or__, [words.contains(f"-{w}-") for w in unwanted], F.lit(False)).alias("rejected"))
+    else:
+        examples = parts.select("text", F.lit(None).cast("boolean").alias("rejected")).union(known.select(F.concat(host, path), "rejected"))
+    scores, limit = rejection_scores(examples.groupBy("text").agg(F.max("rejected").alias("rejected")).filter("text <> ''"))
     fit = parts.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules)).join(scores, "text", "left")
     own = F.when(F.col("score") > limit, "block").otherwise("allow")
     return fit.select(F.col("id").alias(id_col), "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", own).alias("verdict"), "score")

@@ -68,6 +68,23 @@ def test_nesting_without_end_takes_time_in_proportion(page):
     main_text.main_text(page * 50_000)
 
 
+def test_urls_are_judged_like_known_ones(spark):
+    """No host here has a word of the built-in list.  All addresses are made up."""
+    rng = random.Random(2)
+    fair = ["garden", "river", "school", "museum", "recipe", "weather", "history", "letters", "village", "science"]
+    foul = ["lottery", "jackpot", "roulette", "payday", "slots"]
+
+    def address(words):
+        return f"https://{rng.choice(words)}-{rng.choice(words)}.example/{rng.choice('abcdef')}{rng.randrange(999)}"
+
+    known = [(address(fair), False) for _ in range(600)] + [(address(foul), True) for _ in range(200)] + [(None, True), ("https://x.example/", None)]
+    pages = [(k, address(foul if k % 4 == 0 else fair)) for k in range(200)] + [(200, None), (201, "https://slots.example.net/en/")]
+    found = url_filter.judged_urls(spark.createDataFrame(pages, "page_id int, url string"), known=spark.createDataFrame(known, "url string, rejected boolean"))
+    blocked = {r["page_id"] for r in found.collect() if r["verdict"] == "block"}
+    assert found.count() == 202 and {200, 201}.isdisjoint(blocked)
+    assert len(blocked & set(range(0, 200, 4))) >= 48 and len(blocked - set(range(0, 200, 4))) <= 3
+
+
 def test_urls_by_rule_and_by_characters(spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choices(["th", "er", "on", "an", "re"], k=3))
