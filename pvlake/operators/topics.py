@@ -63,15 +63,17 @@ def message_schema(metrics: list[str]) -> str:
 
 
 def decode_messages(records: DataFrame, catalog: MetricCatalog = DEFAULT_CATALOG,
-                    kind: str = "readings") -> DataFrame:
+                    kind: str = "readings", metrics: list[str] | None = None) -> DataFrame:
     """Decode messages of any topic into lake columns plus ``reason``.
 
     ``kind`` is ``readings`` (raw_data and h1_data: 45 metrics) or ``totals``
-    (h2_data to h4_data: the 4 energy columns).  Rows keep ``seq``, ``topic`` and
+    (h2_data to h4_data: the 4 energy columns); ``metrics`` names the columns to
+    decode where not all of them are needed.  Rows keep ``seq``, ``topic`` and
     ``published_at``; ``reason`` is null for rows that load.  Each message is
     parsed once, in one pass of the JSON reader.
     """
-    metrics = catalog.columns if kind == "readings" else catalog.period_columns
+    if metrics is None:
+        metrics = catalog.columns if kind == "readings" else catalog.period_columns
     keep = [c for c in records.columns if c in ("seq", "topic", "published_at", "msg_partition", "msg_offset")]
     parsed = evaluate_once(
         records.select(*keep, "value"),

@@ -156,8 +156,8 @@ def device_freshness(spark: SparkSession, tables_dir: str,
 
 
 def _realtime_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decodable, keyed realtime messages."""
-    return decoded_topics(spark, tables_dir, ("raw_data",), "readings").filter(F.col("reason").isNull())
+    """Decodable, keyed realtime messages, without their metrics."""
+    return decoded_topics(spark, tables_dir, ("raw_data",), "readings", metrics=[]).filter(F.col("reason").isNull())
 
 
 def orphan_and_silent_devices(spark: SparkSession, tables_dir: str) -> DataFrame:

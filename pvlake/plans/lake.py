@@ -25,10 +25,11 @@ SERVING_READINGS_PARTS = TB.SERVING_READINGS_PARTITIONS
 SERVING_TOTALS_PARTS = TB.SERVING_TOTALS_PARTITIONS
 
 
-def decoded_topics(spark: SparkSession, tables_dir: str, topics: tuple[str, ...], kind: str) -> DataFrame:
+def decoded_topics(spark: SparkSession, tables_dir: str, topics: tuple[str, ...], kind: str, metrics: list[str] | None = None) -> DataFrame:
+    """The messages of some topics, decoded with all metrics of their ``kind`` or only those named."""
     cat = catalog(spark, tables_dir)
     records = TP.read_topics(table(spark, tables_dir, "topic_records"), *topics)
-    return TP.decode_messages(records, cat, kind)
+    return TP.decode_messages(records, cat, kind, metrics)
 
 
 def latest_rows(decoded: DataFrame, key: list[str], kind: str) -> DataFrame:
@@ -131,14 +132,14 @@ def rebuild_totals_from_topics(spark: SparkSession, tables_dir: str) -> DataFram
 
 def topic_decode_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every message the lake loads set aside, with the first reason that applies."""
-    readings = decoded_topics(spark, tables_dir, READING_TOPICS, "readings")
-    totals = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals")
+    readings = decoded_topics(spark, tables_dir, READING_TOPICS, "readings", metrics=[])
+    totals = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals", metrics=[])
     return TP.set_aside(readings).unionByName(TP.set_aside(totals))
 
 
 def period_label_epochs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct (granularity, label) on the period topics with its period's start epoch."""
-    decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals")
+    decoded = decoded_topics(spark, tables_dir, TOTALS_TOPICS, "totals", metrics=[])
     labels = (
         decoded.filter((F.col("reason").isNull()) | (F.col("reason") != "malformed_json"))
         .filter(F.col("label").isNotNull() & F.col("granularity").isNotNull())
@@ -174,7 +175,7 @@ def refetch_lost_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str, threshold: int = 900) -> DataFrame:
     """Realtime messages published more than ``threshold`` seconds after their reading."""
-    decoded = decoded_topics(spark, tables_dir, ("raw_data",), "readings")
+    decoded = decoded_topics(spark, tables_dir, ("raw_data",), "readings", metrics=[])
     delay = F.unix_seconds("published_at") - F.col("collection_time")
     return (
         decoded.filter(F.col("reason").isNull())
