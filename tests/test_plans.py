@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pvlake.catalog import DEFAULT_CATALOG as CAT
+from pvlake.operators import history as H
 from pvlake.operators import snapshots as S
 from pvlake.plans import serving
 
@@ -35,3 +36,9 @@ def test_incremental_sync_prunes_both_sides(spark, data_root):
     served = spark.read.parquet(f"{d}/served_readings.parquet")
     plan = _plan(rows_to_sync(lake, served, READING_KEY, 1785000000))
     assert plan.count("GreaterThan(collection_time,1785000000)") == 2
+
+
+def test_chunks_merge_after_one_shuffle_and_one_check_of_the_bodies(spark, data_root):
+    history = spark.read.parquet(os.path.join(data_root, "sf0.01", "history_responses.parquet"))
+    plan = _plan(H.merge_chunks(H.classify_history(history, CAT), CAT))
+    assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("FileScan") == 1
