@@ -8,6 +8,7 @@ from pvlake.catalog import DEFAULT_CATALOG as CAT
 from pvlake.operators import history as H
 from pvlake.operators import snapshots as S
 from pvlake.plans import serving
+from pvlake.session import configure
 
 
 def _plan(df) -> str:
@@ -42,3 +43,7 @@ def test_chunks_merge_after_one_shuffle_and_one_check_of_the_bodies(spark, data_
     history = spark.read.parquet(os.path.join(data_root, "sf0.01", "history_responses.parquet"))
     plan = _plan(H.merge_chunks(H.classify_history(history, CAT), CAT))
     assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("FileScan") == 1
+
+
+def test_wide_plans_stay_within_what_the_jvm_compiles(spark):
+    assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
