@@ -9,6 +9,7 @@ from pvlake.operators import history as H
 from pvlake.operators import snapshots as S
 from pvlake.plans import serving
 from pvlake.session import configure
+from pvlake.sources.history_fetch import fetch_history
 
 
 def _plan(df) -> str:
@@ -47,3 +48,10 @@ def test_chunks_merge_after_one_shuffle_and_one_check_of_the_bodies(spark, data_
 
 def test_wide_plans_stay_within_what_the_jvm_compiles(spark):
     assert int(configure(spark).conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_requests_of_one_partition_are_sent_by_many_tasks(spark):
+    days = spark.range(0, 400, 1, 1).selectExpr("'A' device_sn", "2 granularity", "cast(id as string) start_label", "cast(id as string) end_label", "int(null) chunk")
+    answers = fetch_history(days, lambda request: (200, None))
+    tasks = answers.selectExpr("seq & 131071 as task").distinct().count()
+    assert tasks >= spark.sparkContext.defaultParallelism
