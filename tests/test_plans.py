@@ -40,10 +40,11 @@ def test_incremental_sync_prunes_both_sides(spark, data_root):
     assert plan.count("GreaterThan(collection_time,1785000000)") == 2
 
 
-def test_chunks_merge_after_one_shuffle_and_one_check_of_the_bodies(spark, data_root):
-    history = spark.read.parquet(os.path.join(data_root, "sf0.01", "history_responses.parquet"))
+def test_chunks_merge_after_one_shuffle_and_one_check_of_the_bodies(spark):
+    history = spark.range(5).selectExpr("id seq", "'A' device_sn", "1 granularity", "'2026-07-01' start_label", "'2026-07-01' end_label",
+                                        "int(id) chunk", "200 status", "string(id) body")
     plan = _plan(H.merge_chunks(H.classify_history(history, CAT), CAT))
-    assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 1 and "Join" not in plan and plan.count("Range (") == 1
 
 
 def test_wide_plans_stay_within_what_the_jvm_compiles(spark):
