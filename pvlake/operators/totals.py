@@ -224,14 +224,16 @@ def performance_ratio_monthly(totals: DataFrame, fleet: DataFrame, panels: DataF
     no unknown value of panels or weather.  Devices of a site share its weather, and
     most panels on a site face a few ways only, so sunlight is summed per site, day
     and direction before devices come in: a busy site costs no more than another.
+    Weather is dealt out by site once, for its last issues, the join and the sums; the
+    large tables are merged, since one of them held whole would fill a task's memory.
     """
     site = F.upper(F.trim("site_code"))
-    latest = weather.groupBy("site_code", "hour_start").agg(F.max_by(F.struct("beam_irradiance", "diffuse_irradiance", "sun_elevation", "sun_azimuth"), "issued_at").alias("w"))
+    latest = weather.repartition("site_code").groupBy("site_code", "hour_start").agg(F.max_by(F.struct("beam_irradiance", "diffuse_irradiance", "sun_elevation", "sun_azimuth"), "issued_at").alias("w"))
     latest = latest.select("site_code", F.to_date("hour_start").alias("day"), "w.*")
     strings = panels.join(fleet.select("device_sn", site.alias("site_code")), "device_sn")
     directions = strings.filter("tilt is not null and azimuth is not null").select("site_code", "tilt", "azimuth").distinct()
     light = plane_irradiance(F.col("tilt"), F.col("azimuth"))
-    sunlight = latest.join(directions, "site_code").groupBy("site_code", "day", "tilt", "azimuth").agg(
+    sunlight = latest.hint("merge").join(directions, "site_code").groupBy("site_code", "day", "tilt", "azimuth").agg(
         F.when((F.count("*") == 24) & (F.count(light) == 24), F.sum(light)).alias("sunlight")).filter("sunlight is not null")
     known = strings.groupBy("device_sn").agg(F.count("*").alias("strings"))
     expected = (strings.join(sunlight, ["site_code", "tilt", "azimuth"]).groupBy("device_sn", "day")
@@ -240,6 +242,6 @@ def performance_ratio_monthly(totals: DataFrame, fleet: DataFrame, panels: DataF
     produced = totals.filter("granularity = 2 and total_active_production is not null").select(
         "device_sn", utc_date("collection_time").alias("day"), F.col("total_active_production").alias("produced"))
     month = F.trunc("day", "month").alias("month")
-    return (produced.join(expected, ["device_sn", "day"]).groupBy("device_sn", month)
+    return (produced.hint("merge").join(expected, ["device_sn", "day"]).groupBy("device_sn", month)
             .agg(F.count("*").alias("days"), F.sum("produced").alias("production_kwh"), F.sum("expected").alias("expected_kwh"))
             .withColumn("performance_ratio", F.when(F.col("expected_kwh") != 0, F.col("production_kwh") / F.col("expected_kwh"))))

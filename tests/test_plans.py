@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 from pvlake.catalog import DEFAULT_CATALOG as CAT
 from pvlake.operators import history as H
 from pvlake.operators import snapshots as S
+from pvlake.operators import totals as TT
 from pvlake.plans import serving
 from pvlake.session import configure
 from pvlake.sources.history_fetch import fetch_history
@@ -56,3 +58,20 @@ def test_requests_of_one_partition_are_sent_by_many_tasks(spark):
     answers = fetch_history(days, lambda request: (200, None))
     tasks = answers.selectExpr("seq & 131071 as task").distinct().count()
     assert tasks >= spark.sparkContext.defaultParallelism
+
+
+def test_weather_and_totals_are_merged_not_held_whole(spark, tmp_path):
+    hours = [("S", datetime(2026, 7, 1, h), datetime(2026, 7, 1), 500.0, 100.0, 30.0, 180.0) for h in range(24)]
+    weather = spark.createDataFrame(hours, "site_code string, hour_start timestamp, issued_at timestamp, beam_irradiance double, diffuse_irradiance double, "
+                                           "sun_elevation double, sun_azimuth double")
+    fleet = spark.createDataFrame([("A", "s ")], "device_sn string, site_code string")
+    panels = spark.createDataFrame([("A", 1, 400.0, 30.0, 180.0)], "device_sn string, string_no int, peak_power double, tilt double, azimuth double")
+    day = int(datetime(2026, 7, 1, tzinfo=timezone.utc).timestamp())
+    totals = spark.createDataFrame([("A", 2, day, 5.0)], "device_sn string, granularity int, collection_time long, total_active_production double")
+    tables = {"totals": totals, "fleet": fleet, "panels": panels, "weather": weather}
+    for name, rows in tables.items():  # files have a known size, so small ones would be broadcast
+        rows.write.parquet(f"{tmp_path}/{name}")
+    ratio = TT.performance_ratio_monthly(**{name: spark.read.parquet(f"{tmp_path}/{name}") for name in tables})
+    plan = _plan(ratio)
+    assert "SortMergeJoin [site_code" in plan and "SortMergeJoin [device_sn" in plan
+    assert [(r["device_sn"], r["days"], r["production_kwh"]) for r in ratio.collect()] == [("A", 1, 5.0)]
