@@ -116,6 +116,33 @@ def test_backfill_passes_periods_that_have_no_answer(spark, folder):
     assert {r["start_label"] for r in skipped} >= {"2026-07-01", "2026-07-02"}
 
 
+def test_backfill_requests_only_failed_periods_again(spark, folder, monkeypatch):
+    layout = services.Layout(folder)
+    services.ensure_layout(spark, layout)
+    fleet = spark.createDataFrame([("A", date(2026, 7, 1))], "device_sn string, commissioned_on date")
+    cursors = [("A", 1, "2026-07-05"), ("A", 2, "2026-07-01"), ("A", 3, "2026-08"), ("A", 4, "2027")]
+    spark.createDataFrame(cursors, "device_sn string, granularity int, last_label string").withColumn("saved_at", F.lit("2026-07-01").cast("timestamp")) \
+        .write.mode("append").parquet(layout.path("backfill_cursors"))
+    key = next(k for k, c in CAT.key_to_column.items() if c == "total_active_production")
+
+    def answer(seq, day):  # made up for this test
+        body = {"code": 0, "msg": "ok", "success": True, "requestId": "r", "deviceSn": "A", "deviceId": "1", "deviceType": "INVERTER", "granularity": 2,
+                "dataList": [{"time": day, "itemList": [{"key": key, "value": "5", "unit": "kWh"}]}]}
+        return seq, "A", 2, day, day, None, 200, None, json.dumps(body)
+    landed = spark.createDataFrame([answer(1, "2026-07-01"), answer(2, "2026-07-02"), answer(4, "2026-07-04")],
+                                   "seq long, device_sn string, granularity int, start_label string, end_label string, chunk int, status int, fetched_at timestamp, body string")
+    rounds, fetch = [], services.fetch_from_landed
+
+    def counted(plan, landed):
+        rounds.append(sorted(r["start_label"] for r in plan.collect()))
+        return fetch(plan, landed)
+    monkeypatch.setattr(services, "fetch_from_landed", counted)
+    health = services.backfill_until_current(spark, layout, fleet, landed, date(2026, 7, 4)).filter("granularity = 2").collect()
+    assert rounds == [["2026-07-01", "2026-07-02", "2026-07-03", "2026-07-04"], ["2026-07-03"]]
+    assert [r["start_label"] for r in health] == ["2026-07-04"] and layout.read(spark, "lake_totals").count() == 3
+    assert [r["start_label"] for r in spark.read.parquet(layout.path("skipped_periods")).collect()] == ["2026-07-03"]
+
+
 def _history(data_root, spark, name):
     rows = [r.asDict() for r in spark.read.parquet(os.path.join(data_root, name, "history_responses.parquet")).collect()]
     return rows, {m.vendor_key: m.column for m in CAT.realtime}
