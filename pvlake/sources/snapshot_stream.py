@@ -35,7 +35,7 @@ def snapshot_source(transport: Transport, groups: list[list[str]], interval_seco
     """
     class Reader(DataSourceStreamReader):
         def initialOffset(self) -> dict:
-            return {"poll": int(time.time()) // interval_seconds - 1}
+            return {"poll": -1}  # before any poll, so the first is due however long the start takes
 
         def latestOffset(self) -> dict:
             return {"poll": int(time.time()) // interval_seconds}

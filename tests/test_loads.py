@@ -22,7 +22,7 @@ from pvlake.session import shared_dir
 from pvlake.sinks import tables as TB
 from pvlake.sources.history_fetch import fetch_history
 from pvlake.sources.landed import kafka_records, read_responses
-from pvlake.sources.snapshot_stream import poll_snapshots
+from pvlake.sources.snapshot_stream import poll_snapshots, snapshot_source
 from pvlake.streaming import jobs as J
 
 DAY, JULY = 86400, 1782864000  # 2026-07-01, midnight UTC
@@ -207,6 +207,14 @@ def test_polled_snapshots_go_on_after_a_restart(spark, folder):
     assert seen[0] < seen[1] and len(seen[1]) == 6 and min(seen[1] - seen[0]) > max(seen[0])
 
 
+def test_the_first_poll_is_due_when_an_interval_passes_during_the_start():
+    reader = snapshot_source(",".join, [["A", "B"], ["C"]], interval_seconds=1)({}).streamReader(None)
+    end = reader.latestOffset()
+    time.sleep(1.1)
+    assert [p.serials for p in reader.partitions(reader.initialOffset(), end)] == [["A", "B"], ["C"]]
+    assert reader.partitions(end, end) == []
+
+
 def test_a_late_reading_updates_its_own_window(spark, folder):
     def landed(first, rows):
         values = [(first + k, "raw_data", json.dumps({"device_sn": sn, "device_type": "INVERTER", "device_state": 1, "collection_time": t, "total_active_ac_output_power": p}))
